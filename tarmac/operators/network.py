@@ -101,7 +101,9 @@ def route_components(clean: DataFrame) -> DataFrame:
 
 
 ROUTE_LINKS_SQL = CLEAN_FLIGHTS_CTE + "SELECT DISTINCT Origin, Dest FROM clean"
-HUB_REACHABILITY_SQL = CLEAN_FLIGHTS_CTE + """,
+_RECURSIVE_CLEAN_CTE = CLEAN_FLIGHTS_CTE.replace("WITH enriched", "WITH RECURSIVE enriched", 1)
+
+HUB_REACHABILITY_SQL = _RECURSIVE_CLEAN_CTE + """,
 links AS (SELECT DISTINCT Origin, Dest FROM clean),
 hub AS (SELECT Origin FROM clean GROUP BY Origin ORDER BY count(*) DESC, Origin LIMIT 1),
 n AS (SELECT count(*) AS k FROM (SELECT Origin FROM links UNION SELECT Dest FROM links)),
@@ -112,7 +114,7 @@ bfs(Airport, Legs) AS (
   WHERE b.Legs < (SELECT k FROM n))
 SELECT Airport, CAST(min(Legs) AS INTEGER) AS Legs FROM bfs GROUP BY Airport"""
 
-ROUTE_COMPONENTS_SQL = CLEAN_FLIGHTS_CTE + """,
+ROUTE_COMPONENTS_SQL = _RECURSIVE_CLEAN_CTE + """,
 und AS (SELECT DISTINCT Origin AS a, Dest AS b FROM clean
         UNION SELECT DISTINCT Dest, Origin FROM clean),
 reach(a, b) AS (

@@ -76,14 +76,22 @@ def flight_cleaning(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return clean
 
 
-def enriched_sample(spark: SparkSession, data_dir: str, n: int = 150_000, seed: int = 42,
+DEVELOPMENT_SAMPLE_ROWS = 150_000
+
+
+def enriched_sample(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = 42,
                     out_dir: str | None = None) -> DataFrame:
     """A repeatable sample of exactly n enriched flights, written with and without header.
 
-    Fails before writing anything when fewer than n enriched flights exist.
+    An explicit ``n`` larger than the enriched table fails before anything is
+    written.  Without ``n`` the development sample holds 150,000 rows, or the
+    whole table when it is smaller.
     """
     out = output_dir(spark, out_dir, "enriched_sample")
-    sample = materialize(sample_exact(enriched_table(spark, data_dir), n, seed))
+    enriched = enriched_table(spark, data_dir)
+    if n is None:
+        n = min(DEVELOPMENT_SAMPLE_ROWS, enriched.count())
+    sample = materialize(sample_exact(enriched, n, seed))
     write_csv(sample, sub(out, "sample"), header=False, mode="overwrite")
     write_csv(sample, sub(out, "sample_with_header"), header=True, mode="overwrite")
     return sample
@@ -147,3 +155,19 @@ def clean_file_round_trip(spark: SparkSession, data_dir: str,
         raise RuntimeError("the two delimited copies of the clean table differ")
     return plain
 
+
+
+# Reference SQL (DuckDB): the clean rows as read back from delimited text, where
+# an empty string becomes NULL.
+CLEAN_FILE_ROUND_TRIP_SQL = clean_ops.CLEAN_FLIGHTS_CTE + """
+SELECT Date, Month, DayOfWeek, DepTime, CRSDepTime, ArrTime, CRSArrTime,
+       nullif(UniqueCarrier, '') AS UniqueCarrier, FlightNum, ActualElapsedTime, CRSElapsedTime,
+       AirTime, ArrDelay, DepDelay, nullif(Origin, '') AS Origin, nullif(Dest, '') AS Dest,
+       Distance, TaxiIn, TaxiOut, Cancelled, nullif(CancellationCode, '') AS CancellationCode,
+       Diverted, CarrierDelay, WeatherDelay, NASDelay, SecurityDelay, LateAircraftDelay,
+       nullif(OriginAirport, '') AS OriginAirport, nullif(OriginCity, '') AS OriginCity,
+       nullif(OriginState, '') AS OriginState, nullif(DestAirport, '') AS DestAirport,
+       nullif(DestCity, '') AS DestCity, nullif(DestState, '') AS DestState,
+       nullif(Description, '') AS Description, ArrDelayFlag
+FROM clean"""
+FLIGHT_TABLE_LOAD_SQL = clean_ops.FLIGHT_CLEANING_SQL
