@@ -1,9 +1,14 @@
-"""Approximate distinct counts, quantiles and heavy routes.
+"""Distinct counts, quantiles and heavy routes for very large flight data.
 
-These use Spark's mergeable sketches (HyperLogLog++ for distinct counts,
-Greenwald-Khanna summaries for quantiles): each task builds a fixed-size
-sketch per group and only the sketches are shuffled and merged, so memory per
-group stays bounded however many rows a carrier or state holds.
+Quantiles use Spark's mergeable percentile summaries: each task builds a
+fixed-size summary per group and only the summaries are shuffled and merged,
+so memory per group stays bounded however many rows an airline holds.
+
+Distinct counts are exact by default, computed in two aggregation levels:
+first one row per (group, value) pair, shuffled by the pair (so no group can
+skew a task), then a count per group.  The pairs are bounded by fleet size and
+airport count, so this costs about as much as a sketch and has no error; a
+HyperLogLog++ sketch is used instead when ``rsd`` is given.
 """
 
 from __future__ import annotations
@@ -14,19 +19,25 @@ from pyspark.sql import functions as F
 from tarmac import schemas
 from tarmac.operators.clean import CLEAN_FLIGHTS_CTE
 
-# Relative standard deviation of the distinct-count sketches; 2 % keeps every
-# estimate well inside a 10 % error bound.
-DISTINCT_RSD = 0.02
 # Quantile accuracy: the rank error is at most 1/accuracy of the group's rows.
 QUANTILE_ACCURACY = 10_000
 
 
-def distinct_aircraft_per_airline(raw_flights: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Flights and estimated distinct tail numbers per carrier code, from raw records."""
-    return (raw_flights.where(F.col("UniqueCarrier").isNotNull())
-            .groupBy("UniqueCarrier")
-            .agg(F.count(F.lit(1)).alias("Flights"),
-                 F.approx_count_distinct("TailNum", rsd).alias("Aircraft")))
+def rows_and_distinct(df: DataFrame, group: str, value: str, rows_name: str,
+                      distinct_name: str, rsd: float | None = None) -> DataFrame:
+    """Rows per group and the number of distinct non-NULL ``value`` in each group."""
+    if rsd is not None:
+        return df.groupBy(group).agg(F.count(F.lit(1)).alias(rows_name),
+                                     F.approx_count_distinct(value, rsd).alias(distinct_name))
+    pairs = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("__rows"))
+    return pairs.groupBy(group).agg(F.sum("__rows").alias(rows_name),
+                                    F.count(value).alias(distinct_name))
+
+
+def distinct_aircraft_per_airline(raw_flights: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Flights and distinct tail numbers per carrier code, from raw records."""
+    return rows_and_distinct(raw_flights.where(F.col("UniqueCarrier").isNotNull()),
+                             "UniqueCarrier", "TailNum", "Flights", "Aircraft", rsd)
 
 
 def arrival_delay_quantiles(clean: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -51,11 +62,9 @@ def top_routes(clean: DataFrame, k: int = 20) -> DataFrame:
             .orderBy(F.desc("Flights"), "Origin", "Dest").limit(k))
 
 
-def distinct_destinations_by_state(clean: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Flights and estimated distinct destination airports per origin state."""
-    return (clean.groupBy("OriginState")
-            .agg(F.count(F.lit(1)).alias("Flights"),
-                 F.approx_count_distinct("Dest", rsd).alias("Destinations")))
+def distinct_destinations_by_state(clean: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Flights and distinct destination airports per origin state."""
+    return rows_and_distinct(clean, "OriginState", "Dest", "Flights", "Destinations", rsd)
 
 
 # Exact reference SQL; the estimates must lie within the stated error of it.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.clean import CLEAN_FLIGHTS_CTE
-from tarmac.session import checkpoint_root
+from tarmac.session import materialize
 
 
 def route_links(clean: DataFrame) -> DataFrame:
@@ -34,11 +34,6 @@ def busiest_origin(routes: DataFrame) -> str | None:
     return top[0]["Origin"] if top else None
 
 
-def _stable(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def hub_reachability(clean: DataFrame, hub: str | None = None,
                      max_legs: int | None = None) -> DataFrame:
     """Fewest legs from the hub to every airport reachable over the links.
@@ -48,14 +43,14 @@ def hub_reachability(clean: DataFrame, hub: str | None = None,
     search depth; by default it runs until no new airport is reached.
     """
     spark = clean.sparkSession
-    routes = _stable(route_counts(clean))
+    routes = materialize(route_counts(clean))
     if hub is None:
         hub = busiest_origin(routes)
     schema = "Airport string, Legs int"
     if hub is None:
         return spark.createDataFrame([], schema)
     links = routes.select("Origin", "Dest")
-    reached = _stable(spark.createDataFrame([(hub, 0)], schema))
+    reached = materialize(spark.createDataFrame([(hub, 0)], schema))
     frontier = reached
     legs = 0
     while max_legs is None or legs < max_legs:
@@ -64,10 +59,10 @@ def hub_reachability(clean: DataFrame, hub: str | None = None,
                 .select(F.col("Dest").alias("Airport")).distinct()
                 .join(reached, "Airport", "left_anti")
                 .select("Airport", F.lit(legs).alias("Legs")))
-        step = _stable(step)
+        step = materialize(step)
         if step.isEmpty():
             break
-        reached = _stable(reached.unionByName(step))
+        reached = materialize(reached.unionByName(step))
         frontier = step
     return reached
 
@@ -80,10 +75,10 @@ def route_components(clean: DataFrame) -> DataFrame:
     changes.  The number of steps is bounded by the network diameter.
     """
     links = route_links(clean)
-    both = _stable(links.select(F.col("Origin").alias("a"), F.col("Dest").alias("b"))
+    both = materialize(links.select(F.col("Origin").alias("a"), F.col("Dest").alias("b"))
                    .unionByName(links.select(F.col("Dest").alias("a"), F.col("Origin").alias("b")))
                    .distinct())
-    labels = _stable(both.select(F.col("a").alias("Airport")).distinct()
+    labels = materialize(both.select(F.col("a").alias("Airport")).distinct()
                      .withColumn("Component", F.col("Airport")))
     while True:
         offered = (both.join(labels, both["a"] == labels["Airport"])
@@ -94,7 +89,7 @@ def route_components(clean: DataFrame) -> DataFrame:
                            .alias("Component"),
                            (F.coalesce(F.col("offer") < F.col("Component"), F.lit(False)))
                            .alias("changed")))
-        updated = _stable(updated)
+        updated = materialize(updated)
         if updated.where("changed").isEmpty():
             return updated.select("Airport", "Component")
         labels = updated.select("Airport", "Component")

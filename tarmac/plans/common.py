@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators.clean import clean_flights
 from tarmac.operators.enrich import enrich_flights
-from tarmac.session import checkpoint_root, work_dir
+from tarmac.session import materialize, work_dir
 from tarmac.sources import load_tables
 from tarmac.sources.delimited import write_csv
 
@@ -23,16 +23,6 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_flights(t.raw_flights, t.airports, t.carriers)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a result once to the shared checkpoint folder and cut its lineage.
-
-    Later actions (exports, collection by the caller) read the stored rows
-    instead of recomputing the whole plan.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def output_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir if out_dir else work_dir(spark, name)
 

@@ -6,7 +6,7 @@ import posixpath
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -63,3 +63,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """
     root = checkpoint_root(spark).rstrip("/")
     return posixpath.join(root, "tarmac", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Store a DataFrame once in the shared checkpoint folder and cut its lineage.
+
+    Later actions read the stored rows instead of recomputing the plan, and a
+    lost executor does not force earlier stages to run again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
