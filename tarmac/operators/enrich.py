@@ -159,3 +159,37 @@ def airport_code_collisions(airports: DataFrame) -> DataFrame:
 def carrier_names_in_use(enriched: DataFrame) -> DataFrame:
     """Distinct airline names among enriched flights."""
     return enriched.select("Description").distinct()
+
+
+# Reference SQL (DuckDB) over views raw_flights, airports and carriers.
+_RAW_COLUMNS_SQL = ", ".join(f"f.{c}" for c in RAW_NAMES)
+
+ENRICHMENT_REJECTS_SQL = f"""
+WITH keys AS (SELECT upper(trim(iata, ' ' || chr(9))) AS k, bool_or(city IS NOT NULL) AS has_city
+              FROM airports GROUP BY 1),
+codes AS (SELECT DISTINCT Code FROM carriers),
+judged AS (
+  SELECT {_RAW_COLUMNS_SQL},
+         CASE WHEN o.k IS NULL THEN 'origin_unmatched'
+              WHEN d.k IS NULL THEN 'dest_unmatched'
+              WHEN c.Code IS NULL THEN 'carrier_unmatched'
+              WHEN NOT o.has_city THEN 'origin_city_missing'
+              WHEN NOT d.has_city THEN 'dest_city_missing' END AS Reason
+  FROM raw_flights f
+  LEFT JOIN keys o ON upper(trim(f.Origin, ' ' || chr(9))) = o.k
+  LEFT JOIN keys d ON upper(trim(f.Dest, ' ' || chr(9))) = d.k
+  LEFT JOIN codes c ON f.UniqueCarrier = c.Code)
+SELECT * FROM judged WHERE Reason IS NOT NULL"""
+
+UNMATCHED_CODES_SQL = """
+WITH keys AS (SELECT DISTINCT upper(trim(iata, ' ' || chr(9))) AS k FROM airports),
+f AS (SELECT upper(trim(Origin, ' ' || chr(9))) AS ok, upper(trim(Dest, ' ' || chr(9))) AS dk,
+             UniqueCarrier FROM raw_flights)
+SELECT 'origin' AS Role, ok AS Code, count(*) AS Flights FROM f
+WHERE ok IS NULL OR ok NOT IN (SELECT k FROM keys) GROUP BY ok
+UNION ALL
+SELECT 'dest', dk, count(*) FROM f WHERE dk IS NULL OR dk NOT IN (SELECT k FROM keys) GROUP BY dk
+UNION ALL
+SELECT 'carrier', UniqueCarrier, count(*) FROM f
+WHERE UniqueCarrier IS NULL OR UniqueCarrier NOT IN (SELECT Code FROM carriers)
+GROUP BY UniqueCarrier"""

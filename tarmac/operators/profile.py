@@ -96,3 +96,18 @@ RAW_NULL_PROFILE_SQL = _null_profile_sql(
     "raw_flights", _names(schemas.RAW_FLIGHT_COLUMNS))
 ENRICHED_NULL_PROFILE_SQL = ENRICHED_FLIGHTS_CTE + _null_profile_sql(
     "enriched", _names(schemas.ENRICHED_COLUMNS))
+
+RAW_FILE_INSPECTION_SQL = """
+WITH cols AS (
+  SELECT table_name, CAST(ordinal_position AS INTEGER) AS column_position, column_name,
+         CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint'
+              WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string' ELSE lower(data_type) END
+           AS column_type
+  FROM information_schema.columns
+  WHERE table_name IN ('raw_flights', 'airports', 'carriers')),
+sizes AS (SELECT 'raw_flights' AS table_name, count(*) AS row_count FROM raw_flights
+          UNION ALL SELECT 'airports', count(*) FROM airports
+          UNION ALL SELECT 'carriers', count(*) FROM carriers),
+widths AS (SELECT table_name, CAST(count(*) AS INTEGER) AS column_count FROM cols GROUP BY table_name)
+SELECT c.table_name, c.column_position, c.column_name, c.column_type, s.row_count, w.column_count
+FROM cols c JOIN sizes s USING (table_name) JOIN widths w USING (table_name)"""

@@ -259,6 +259,25 @@ def distance_band_delay(clean: DataFrame, width: int = 250) -> DataFrame:
             .withColumn("DelayRate", percentage("DelayedFlights", "Flights")))
 
 
+# Minutes late at which an arrival stops counting as on time (the industry's
+# 15-minute rule, also the threshold above which delay causes are reported).
+ON_TIME_MINUTES = 15
+
+
+def on_time_arrival_rate(clean: DataFrame, threshold: int = ON_TIME_MINUTES) -> DataFrame:
+    """Share of recorded arrivals less than ``threshold`` minutes late, per airline.
+
+    Flights without a recorded arrival (cancelled or diverted) are left out.
+    Ordered by OnTimeRate descending, ties by Airline.
+    """
+    arrived = clean.where(F.col("ArrDelay") != schemas.DELAY_MISSING)
+    return (arrived.groupBy(F.col("Description").alias("Airline"))
+            .agg(_count().alias("Arrivals"),
+                 F.count_if(F.col("ArrDelay") < threshold).alias("OnTimeArrivals"))
+            .withColumn("OnTimeRate", percentage("OnTimeArrivals", "Arrivals"))
+            .orderBy(F.desc("OnTimeRate"), F.asc_nulls_last("Airline")))
+
+
 # --- reference SQL (DuckDB) for each report ------------------------------------
 
 _DELAYED = "(ArrDelay > 0 OR DepDelay > 0)"
@@ -402,3 +421,10 @@ SELECT BandStart, Flights, DelayedFlights, CAST(DelayedFlights AS DOUBLE) / Flig
 FROM (SELECT CAST(floor(Distance / 250) * 250 AS INTEGER) AS BandStart, count(*) AS Flights,
              CAST(count_if({_DELAYED}) AS BIGINT) AS DelayedFlights
       FROM clean GROUP BY 1)"""
+
+ON_TIME_ARRIVAL_RATE_SQL = CLEAN_FLIGHTS_CTE + """
+SELECT Airline, Arrivals, OnTimeArrivals, CAST(OnTimeArrivals AS DOUBLE) / Arrivals * 100 AS OnTimeRate
+FROM (SELECT Description AS Airline, count(*) AS Arrivals,
+             CAST(count_if(ArrDelay < 15) AS BIGINT) AS OnTimeArrivals
+      FROM clean WHERE ArrDelay <> -1000 GROUP BY Description)
+ORDER BY OnTimeRate DESC, Airline NULLS LAST"""

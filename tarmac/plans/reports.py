@@ -68,6 +68,11 @@ airline_state_delays = _plain(reports.airline_state_delays, "airline_state_delay
 diverted_by_origin = _plain(reports.diverted_by_origin, "diverted_by_origin")
 
 
+def on_time_arrival_rate(spark: SparkSession, data_dir: str, threshold: int = 15) -> DataFrame:
+    """Share of recorded arrivals less than ``threshold`` minutes late, per airline."""
+    return reports.on_time_arrival_rate(clean_table(spark, data_dir), threshold)
+
+
 def distance_band_delay(spark: SparkSession, data_dir: str, width: int = 250) -> DataFrame:
     """Delay rate per distance band of ``width`` miles."""
     return reports.distance_band_delay(clean_table(spark, data_dir), width)

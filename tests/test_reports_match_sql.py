@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tarmac.operators import clean, maps, profile, reports
+from tarmac.operators import clean, enrich, maps, profile, reports
 from tarmac.plans import preparation
 from tarmac.plans import reports as jobs
 
@@ -36,6 +36,7 @@ CASES = [
     (jobs.airline_state_delays, reports.AIRLINE_STATE_DELAYS_SQL, False),
     (jobs.diverted_by_origin, reports.DIVERTED_BY_ORIGIN_SQL, False),
     (jobs.distance_band_delay, reports.DISTANCE_BAND_DELAY_SQL, False),
+    (jobs.on_time_arrival_rate, reports.ON_TIME_ARRIVAL_RATE_SQL, True),
     (jobs.state_delay_rate_map, maps.STATE_DELAY_RATE_MAP_SQL, False),
     (jobs.state_total_delays_map, maps.STATE_TOTAL_DELAYS_MAP_SQL, False),
     (jobs.popular_destinations_map, maps.POPULAR_DESTINATIONS_MAP_SQL, False),
@@ -51,6 +52,9 @@ CASES = [
     (preparation.airport_code_collisions, profile.AIRPORT_CODE_COLLISIONS_SQL, False),
     (preparation.raw_null_profile, profile.RAW_NULL_PROFILE_SQL, False),
     (preparation.enriched_null_profile, profile.ENRICHED_NULL_PROFILE_SQL, False),
+    (preparation.enrichment_rejects, enrich.ENRICHMENT_REJECTS_SQL, False),
+    (preparation.unmatched_codes, enrich.UNMATCHED_CODES_SQL, False),
+    (preparation.raw_file_inspection, profile.RAW_FILE_INSPECTION_SQL, False),
 ]
 
 
