@@ -11,12 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+# Settings for large clusters.  Shuffle partitions are set high and AQE merges
+# them to the advisory size at run time, so one setting serves every scale;
+# streaming de-duplication state lives in RocksDB so it can exceed memory.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "tarmac",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  cluster: bool = False) -> SparkSession:
     """Create (or return) a session with settings suited to these jobs.
 
     AQE stays on so shuffle partitions are coalesced and skewed partitions
     split at run time; the UI is off because batch jobs do not need it.
+    ``cluster=True`` adds CLUSTER_SETTINGS.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -26,12 +40,14 @@ def build_session(master: str | None = None, app_name: str = "tarmac",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
     )
+    if cluster:
+        for key, value in CLUSTER_SETTINGS.items():
+            builder = builder.config(key, value)
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    spark = builder.getOrCreate()
-    return spark
+    return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
