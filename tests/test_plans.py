@@ -36,7 +36,9 @@ def test_reports_stay_in_the_jvm(spark, sf001):
     clean = clean_table(spark, sf001)
     for op in [reports.airline_avg_delay, reports.state_delay_rate, reports.delay_cause_counts,
                reports.airport_movements, reports.arrival_status_by_airline]:
-        text = plan_text(op(clean))
+        df = op(clean)
+        df.collect()  # the adaptive plan shows its code-generated stages once it has run
+        text = plan_text(df)
         assert "EvalPython" not in text and "PythonUDF" not in text, op.__name__
         assert "codegen id" in text, op.__name__
 
