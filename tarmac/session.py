@@ -39,6 +39,7 @@ def build_session(master: str | None = None, app_name: str = "tarmac",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if cluster:
         for key, value in CLUSTER_SETTINGS.items():
