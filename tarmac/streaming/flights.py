@@ -14,11 +14,21 @@ from tarmac.session import work_dir
 from tarmac.sources.tables import read_table
 
 
+# The file source skips files older than this, measured from the newest file
+# it has seen; records may arrive in any order, so no file may be too old.
+MAX_FILE_AGE = "365000d"
+
+
 def raw_flight_stream(spark: SparkSession, landing_dir: str, pattern: str = "*.parquet",
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw flight rows of Parquet files arriving in ``landing_dir``, in any order."""
+    """Raw flight rows of Parquet files arriving in ``landing_dir``, in any order.
+
+    Every new file is read whatever its modification time, so a delivery of
+    old records after newer ones is not skipped.
+    """
     reader = (spark.readStream.schema(schemas.RAW_FLIGHTS)
-              .option("pathGlobFilter", pattern))
+              .option("pathGlobFilter", pattern)
+              .option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing_dir)

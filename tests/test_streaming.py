@@ -77,3 +77,19 @@ def test_registered_streaming_jobs_read_the_data_folder(spark, sf001, scratch):
     got = stream.streaming_cancellations_by_month(spark, sf001, out_dir=scratch)
     assert_same_rows(rows_of_spark(got),
                      rows_of_spark(reports.cancellations_by_month(clean_table(spark, sf001))))
+
+
+def test_old_files_arriving_late_are_read(spark, sf001, scratch):
+    landing = os.path.join(scratch, "landing")
+    files = _land(spark, sf001, landing, None, 3)
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    _arrive(files[:2], landing)
+    stream.run_clean_stream(spark, landing, sf001, table, ckpt)
+    # a delivery of old records: its file carries a timestamp years in the past
+    late = os.path.join(landing, "old-delivery.parquet")
+    with open(files[2], "rb") as src, open(late, "wb") as dst:
+        dst.write(src.read())
+    os.utime(late, (0, 0))
+    result = stream.run_clean_stream(spark, landing, sf001, table, ckpt)
+    assert_same_rows(rows_of_spark(result.select(schemas.CLEAN_NAMES)),
+                     rows_of_spark(clean_table(spark, sf001)))
