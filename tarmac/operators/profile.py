@@ -50,6 +50,21 @@ def null_profile(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(rows), F.col("__rows").alias("row_count"))
 
 
+def table_fingerprint(df: DataFrame) -> DataFrame:
+    """A one-row multiset fingerprint: row count and exact sums of two row hashes.
+
+    Each row is rendered with its column names (NULL fields omitted, so their
+    positions still matter) and hashed twice; the sums are exact decimals, so
+    two tables with equal fingerprints hold the same rows with overwhelming
+    probability.  One aggregate pass per table, no shuffle of the rows.
+    """
+    text = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
+    return df.select(F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.col("h1").cast("decimal(38,0)")).alias("h1"),
+        F.sum(F.col("h2").cast("decimal(38,0)")).alias("h2"))
+
+
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
     """Distinct values of one column (NULL is one value)."""
     return df.select(column).distinct()

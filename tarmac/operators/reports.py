@@ -278,6 +278,29 @@ def on_time_arrival_rate(clean: DataFrame, threshold: int = ON_TIME_MINUTES) ->
             .orderBy(F.desc("OnTimeRate"), F.asc_nulls_last("Airline")))
 
 
+def airport_delay_rate(clean: DataFrame) -> DataFrame:
+    """Flights, delayed flights, cancellations and delay rate per departure airport.
+
+    The state reports group airports by state; this is the per-airport view,
+    keyed by code with the airport's name.  A code listed under two names
+    gives one row per name.  Ordered by DelayRate descending, ties by code.
+    """
+    return (clean.groupBy("Origin", "OriginAirport")
+            .agg(_count().alias("TotalFlights"),
+                 F.count_if(is_delayed()).alias("DelayedFlights"),
+                 F.count_if(_cancelled()).alias("CancelledFlights"))
+            .withColumn("DelayRate", percentage("DelayedFlights", "TotalFlights"))
+            .orderBy(F.desc("DelayRate"), "Origin", F.asc_nulls_last("OriginAirport")))
+
+
+def weekday_hour_delay(clean: DataFrame) -> DataFrame:
+    """Delay rate per day of week and scheduled departure hour, for schedule planning."""
+    hour = F.floor(F.col("CRSDepTime") / 100).cast("int")
+    return (clean.groupBy("DayOfWeek", hour.alias("Hour"))
+            .agg(_count().alias("Flights"), F.count_if(is_delayed()).alias("DelayedFlights"))
+            .withColumn("DelayRate", percentage("DelayedFlights", "Flights")))
+
+
 # --- reference SQL (DuckDB) for each report ------------------------------------
 
 _DELAYED = "(ArrDelay > 0 OR DepDelay > 0)"
@@ -428,3 +451,18 @@ FROM (SELECT Description AS Airline, count(*) AS Arrivals,
              CAST(count_if(ArrDelay < 15) AS BIGINT) AS OnTimeArrivals
       FROM clean WHERE ArrDelay <> -1000 GROUP BY Description)
 ORDER BY OnTimeRate DESC, Airline NULLS LAST"""
+
+AIRPORT_DELAY_RATE_SQL = CLEAN_FLIGHTS_CTE + f"""
+SELECT Origin, OriginAirport, TotalFlights, DelayedFlights, CancelledFlights,
+       CAST(DelayedFlights AS DOUBLE) / TotalFlights * 100 AS DelayRate
+FROM (SELECT Origin, OriginAirport, count(*) AS TotalFlights,
+             CAST(count_if({_DELAYED}) AS BIGINT) AS DelayedFlights,
+             CAST(count_if(Cancelled = 1) AS BIGINT) AS CancelledFlights
+      FROM clean GROUP BY Origin, OriginAirport)
+ORDER BY DelayRate DESC, Origin, OriginAirport NULLS LAST"""
+
+WEEKDAY_HOUR_DELAY_SQL = CLEAN_FLIGHTS_CTE + f"""
+SELECT DayOfWeek, Hour, Flights, DelayedFlights, CAST(DelayedFlights AS DOUBLE) / Flights * 100 AS DelayRate
+FROM (SELECT DayOfWeek, CAST(floor(CRSDepTime / 100) AS INTEGER) AS Hour, count(*) AS Flights,
+             CAST(count_if({_DELAYED}) AS BIGINT) AS DelayedFlights
+      FROM clean GROUP BY 1, 2)"""

@@ -144,14 +144,15 @@ def clean_file_round_trip(spark: SparkSession, data_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Write the clean table as delimited text with and without header and read both
     back by the declared schema.  Returns the rows read from the headerless copy;
-    raises if the header copy reads back differently."""
+    raises if the header copy reads back differently (compared by multiset
+    fingerprint, one pass over each copy)."""
     out = output_dir(spark, out_dir, "clean_round_trip")
     clean = materialize(clean_table(spark, data_dir))
     write_csv(clean, sub(out, "plain"), header=False, mode="overwrite")
     write_csv(clean, sub(out, "with_header"), header=True, mode="overwrite")
     plain = read_csv_typed(spark, sub(out, "plain"), schemas.CLEAN)
     with_header = read_csv_typed(spark, sub(out, "with_header"), schemas.CLEAN, header=True)
-    if not plain.exceptAll(with_header).isEmpty() or not with_header.exceptAll(plain).isEmpty():
+    if profile.table_fingerprint(plain).first() != profile.table_fingerprint(with_header).first():
         raise RuntimeError("the two delimited copies of the clean table differ")
     return plain
 

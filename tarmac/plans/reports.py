@@ -66,6 +66,8 @@ cause_minutes_by_airline = _plain(reports.cause_minutes_by_airline, "cause_minut
 state_cancellation_rate = _plain(reports.state_cancellation_rate, "state_cancellation_rate")
 airline_state_delays = _plain(reports.airline_state_delays, "airline_state_delays")
 diverted_by_origin = _plain(reports.diverted_by_origin, "diverted_by_origin")
+airport_delay_rate = _plain(reports.airport_delay_rate, "airport_delay_rate")
+weekday_hour_delay = _plain(reports.weekday_hour_delay, "weekday_hour_delay")
 
 
 def on_time_arrival_rate(spark: SparkSession, data_dir: str, threshold: int = 15) -> DataFrame:

@@ -76,3 +76,12 @@ def test_enrichment_writes_both_copies(spark, sf001, scratch):
     header = read_csv_typed(spark, os.path.join(scratch, "enriched_with_header"),
                             schemas.ENRICHED, header=True)
     assert plain.count() == header.count() == got.count()
+
+
+def test_fingerprint_tells_multisets_apart(spark):
+    from tarmac.operators.profile import table_fingerprint
+    a = spark.createDataFrame([(1, None), (None, 1), (1, None)], "x int, y int")
+    b = spark.createDataFrame([(None, 1), (1, None), (1, None)], "x int, y int")
+    c = spark.createDataFrame([(1, None), (None, 1), (None, 1)], "x int, y int")
+    assert table_fingerprint(a).first() == table_fingerprint(b.repartition(3)).first()
+    assert table_fingerprint(a).first() != table_fingerprint(c).first()

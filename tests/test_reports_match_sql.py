@@ -37,6 +37,8 @@ CASES = [
     (jobs.diverted_by_origin, reports.DIVERTED_BY_ORIGIN_SQL, False),
     (jobs.distance_band_delay, reports.DISTANCE_BAND_DELAY_SQL, False),
     (jobs.on_time_arrival_rate, reports.ON_TIME_ARRIVAL_RATE_SQL, True),
+    (jobs.airport_delay_rate, reports.AIRPORT_DELAY_RATE_SQL, True),
+    (jobs.weekday_hour_delay, reports.WEEKDAY_HOUR_DELAY_SQL, False),
     (jobs.state_delay_rate_map, maps.STATE_DELAY_RATE_MAP_SQL, False),
     (jobs.state_total_delays_map, maps.STATE_TOTAL_DELAYS_MAP_SQL, False),
     (jobs.popular_destinations_map, maps.POPULAR_DESTINATIONS_MAP_SQL, False),
