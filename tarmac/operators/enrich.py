@@ -41,19 +41,31 @@ def normalize_flight_codes(flights: DataFrame) -> DataFrame:
 
 
 class Dimensions:
-    """The three joined dimensions, each marked for broadcast when proven small."""
+    """The three joined dimensions, each marked for broadcast when proven small.
+
+    With ``distinct=True`` each dimension is reduced to distinct rows first;
+    the airport list is reduced once and renamed for both roles, so the two
+    roles share one small shuffle.
+    """
 
     def __init__(self, airports: DataFrame, carriers: DataFrame,
                  broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS, distinct: bool = False):
         airports_small = fits_broadcast(airports, broadcast_rows)
         carriers_small = fits_broadcast(carriers, broadcast_rows)
-
-        def prep(df: DataFrame, small: bool) -> DataFrame:
-            return broadcast_if(df.distinct() if distinct else df, small)
-
-        self.origin = prep(airport_dimension(airports, "Origin"), airports_small)
-        self.dest = prep(airport_dimension(airports, "Dest"), airports_small)
-        self.carrier = prep(carrier_dimension(carriers), carriers_small)
+        listed = airports.select(normalize_code("iata").alias("code"), "airport", "city", "state")
+        carrier = carrier_dimension(carriers)
+        if distinct:
+            listed, carrier = listed.distinct(), carrier.distinct()
+
+        def role(prefix: str) -> DataFrame:
+            return broadcast_if(listed.select(
+                F.col("code").alias(prefix), F.col("airport").alias(f"{prefix}Airport"),
+                F.col("city").alias(f"{prefix}City"), F.col("state").alias(f"{prefix}State")),
+                airports_small)
+
+        self.origin = role("Origin")
+        self.dest = role("Dest")
+        self.carrier = broadcast_if(carrier, carriers_small)
 
     def join(self, flights: DataFrame) -> DataFrame:
         """Inner-join normalised flights to all three; NULL keys never match."""

@@ -32,6 +32,12 @@ def test_clean_plan_shape(spark, sf001):
     assert flight_side.count("Exchange") == 1
 
 
+def test_airport_list_is_deduplicated_once_for_both_roles(spark, sf001):
+    df = clean_table(spark, sf001)
+    df.count()  # reuse of exchanges shows in the executed adaptive plan
+    assert "ReusedExchange" in plan_text(df)
+
+
 def test_reports_stay_in_the_jvm(spark, sf001):
     clean = clean_table(spark, sf001)
     for op in [reports.airline_avg_delay, reports.state_delay_rate, reports.delay_cause_counts,
