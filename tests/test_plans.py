@@ -33,8 +33,8 @@ def test_clean_plan_shape(spark, sf001):
 
 
 def test_airport_list_is_deduplicated_once_for_both_roles(spark, sf001):
-    df = clean_table(spark, sf001)
-    df.count()  # reuse of exchanges shows in the executed adaptive plan
+    df = reports.state_delay_rate(clean_table(spark, sf001))
+    df.collect()  # reuse of exchanges shows in the executed adaptive plan
     assert "ReusedExchange" in plan_text(df)
 
 
