@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tarmac import schemas
 from tarmac.operators import reports
@@ -50,35 +51,50 @@ def _dims(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "airports"), read_table(spark, data_dir, "carriers")
 
 
-def run_clean_stream(spark: SparkSession, landing_dir: str, dims_dir: str, table_dir: str,
-                     checkpoint_dir: str, pattern: str = "*.parquet",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Clean all files available now, appending new clean rows to ``table_dir``.
+def _trigger(writer, every: str | None):
+    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+
+
+def start_clean_stream(spark: SparkSession, landing_dir: str, dims_dir: str, table_dir: str,
+                       checkpoint_dir: str, pattern: str = "*.parquet",
+                       max_files_per_trigger: int | None = None,
+                       every: str | None = None) -> StreamingQuery:
+    """Start cleaning arriving files into ``table_dir``; returns the running query.
 
-    The Parquet file sink commits each batch through its own log, so a restart
-    from ``checkpoint_dir`` never writes a batch twice.  Returns the table.
+    With ``every`` (e.g. '1 minute') the query keeps running and picks up new
+    files at that interval; without it, it processes the files available now
+    and stops.  The Parquet file sink commits each batch through its own log,
+    so a restart from ``checkpoint_dir`` never writes a batch twice.
     """
     airports, carriers = _dims(spark, dims_dir)
     raw = raw_flight_stream(spark, landing_dir, pattern, max_files_per_trigger)
-    query = (clean_stream(raw, airports, carriers).writeStream
-             .format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True)
-             .start(table_dir))
-    query.awaitTermination()
+    writer = (clean_stream(raw, airports, carriers).writeStream
+              .format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint_dir))
+    return _trigger(writer, every).start(table_dir)
+
+
+def run_clean_stream(spark: SparkSession, landing_dir: str, dims_dir: str, table_dir: str,
+                     checkpoint_dir: str, pattern: str = "*.parquet",
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Clean all files available now, appending new clean rows to ``table_dir``,
+    and return the table."""
+    start_clean_stream(spark, landing_dir, dims_dir, table_dir, checkpoint_dir, pattern,
+                       max_files_per_trigger).awaitTermination()
     return spark.read.schema(schemas.CLEAN).parquet(table_dir)
 
 
-def run_report_stream(spark: SparkSession, report: Callable[[DataFrame], DataFrame],
-                      landing_dir: str, dims_dir: str, table_dir: str, checkpoint_dir: str,
-                      pattern: str = "*.parquet",
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep a report current over all files available now.
+def start_report_stream(spark: SparkSession, report: Callable[[DataFrame], DataFrame],
+                        landing_dir: str, dims_dir: str, table_dir: str, checkpoint_dir: str,
+                        pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
+                        every: str | None = None) -> StreamingQuery:
+    """Start keeping a report current; returns the running query.
 
     The report operator is the batch one, applied to the streaming clean table
     as a stateful aggregation; after every batch its complete result replaces
     the table at ``table_dir``.  A batch replayed after a stop rewrites the same
-    complete result, so the table never counts a row twice.  Returns the table.
+    complete result, so the table never counts a row twice.  ``every`` works as
+    in ``start_clean_stream``.
     """
     airports, carriers = _dims(spark, dims_dir)
     raw = raw_flight_stream(spark, landing_dir, pattern, max_files_per_trigger)
@@ -87,12 +103,19 @@ def run_report_stream(spark: SparkSession, report: Callable[[DataFrame], DataFra
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table_dir)
 
-    query = (result.writeStream.outputMode("complete")
-             .foreachBatch(publish)
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    writer = (result.writeStream.outputMode("complete")
+              .foreachBatch(publish)
+              .option("checkpointLocation", checkpoint_dir))
+    return _trigger(writer, every).start()
+
+
+def run_report_stream(spark: SparkSession, report: Callable[[DataFrame], DataFrame],
+                      landing_dir: str, dims_dir: str, table_dir: str, checkpoint_dir: str,
+                      pattern: str = "*.parquet",
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bring a report up to date with all files available now and return its table."""
+    start_report_stream(spark, report, landing_dir, dims_dir, table_dir, checkpoint_dir,
+                        pattern, max_files_per_trigger).awaitTermination()
     return spark.read.parquet(table_dir)
 
 

@@ -34,9 +34,9 @@ def _land(spark, sf001, landing, parts, pieces):
     return files
 
 
-def _arrive(files, landing):
+def _arrive(files, landing, prefix="flights"):
     for i, f in enumerate(files):
-        os.link(f, os.path.join(landing, f"flights-{i:04d}-{os.path.basename(f)}"))
+        os.link(f, os.path.join(landing, f"{prefix}-{i:04d}-{os.path.basename(f)}"))
 
 
 def test_cleaning_stream_survives_restart(spark, sf001, scratch):
@@ -93,3 +93,21 @@ def test_old_files_arriving_late_are_read(spark, sf001, scratch):
     result = stream.run_clean_stream(spark, landing, sf001, table, ckpt)
     assert_same_rows(rows_of_spark(result.select(schemas.CLEAN_NAMES)),
                      rows_of_spark(clean_table(spark, sf001)))
+
+
+def test_continuous_report_stream_picks_up_new_files(spark, sf001, scratch):
+    landing = os.path.join(scratch, "landing")
+    files = _land(spark, sf001, landing, None, 2)
+    out = os.path.join(scratch, "report")
+    _arrive(files[:1], landing)
+    query = stream.start_report_stream(spark, reports.cancellations_by_month, landing, sf001,
+                                       out + "/table", out + "/ckpt", every="1 second")
+    try:
+        query.processAllAvailable()
+        _arrive(files[1:], landing, prefix="later")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.parquet(out + "/table")
+    assert_same_rows(rows_of_spark(got),
+                     rows_of_spark(reports.cancellations_by_month(clean_table(spark, sf001))))
