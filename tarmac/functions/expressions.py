@@ -14,12 +14,13 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def normalize_code(c: str | Column) -> Column:
-    """Airport code as matched: surrounding spaces and tabs removed, upper-cased.
+# Characters removed from both ends of airport codes before matching.
+CODE_PADDING = " \t"
 
-    ``trim`` only removes spaces, so an anchored regular expression is used.
-    """
-    return F.upper(F.regexp_replace(_col(c), r"^[ \t]+|[ \t]+$", ""))
+
+def normalize_code(c: str | Column) -> Column:
+    """Airport code as matched: surrounding spaces and tabs removed, upper-cased."""
+    return F.upper(F.trim(_col(c), F.lit(CODE_PADDING)))
 
 
 def fill_sentinels(df: DataFrame, mapping: dict[str, object] | None = None) -> DataFrame:
