@@ -75,6 +75,20 @@ def read_csv_header(spark: SparkSession, path: str, schema: StructType | None =
             .select([_typed(f, blank_is_null=True) for f in schema.fields]))
 
 
+def typed_from_text(raw_text: DataFrame, schema: StructType) -> DataFrame:
+    """Convert an all-text frame (e.g. a stream of delimited files) to the schema,
+    treating empty fields and 'NA' as missing."""
+    cleaned = raw_text.select([
+        F.when(~F.col(f"`{f.name}`").isin("", "NA"), F.col(f"`{f.name}`")).alias(f.name)
+        for f in schema.fields])
+    return cleaned.select([_typed(f) for f in schema.fields])
+
+
+def text_schema(schema: StructType) -> StructType:
+    """The all-text version of a schema, used to read delimited text safely."""
+    return _as_text(schema)
+
+
 def read_csv_positional(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     """Read headerless delimited text, inferring types and naming columns by position."""
     return (spark.read.options(**_READ).option("inferSchema", "true").csv(path).toDF(*names))

@@ -1,7 +1,10 @@
-"""Typed readers for the flight tables stored as Parquet.
+"""Typed readers for the input tables.
 
-Every table is read against its declared schema, so no inference pass runs
-and Parquet only decodes the columns a plan keeps.
+Every table is read against its declared schema, so no inference pass runs and
+columnar formats only decode the columns a plan keeps.  Tables are stored as
+Parquet by default; the session setting ``tarmac.input.format`` = ``csv``
+switches every job to delimited text with a header row (``<name>.csv``, a file
+or a folder of files), where empty fields and 'NA' are missing values.
 """
 
 from __future__ import annotations
@@ -12,15 +15,31 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac import schemas
+from tarmac.sources.delimited import read_csv_header
 
+FORMAT_SETTING = "tarmac.input.format"
+FORMATS = ("parquet", "csv")
 
-def table_path(data_dir: str, name: str) -> str:
-    return posixpath.join(data_dir.rstrip("/"), f"{name}.parquet")
 
+def input_format(spark: SparkSession) -> str:
+    fmt = (spark.conf.get(FORMAT_SETTING, "parquet") or "parquet").lower()
+    if fmt not in FORMATS:
+        raise ValueError(f"{FORMAT_SETTING} must be one of {FORMATS}, not {fmt!r}")
+    return fmt
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+
+def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    return posixpath.join(data_dir.rstrip("/"), f"{name}.{fmt}")
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str | None = None) -> DataFrame:
     """Read one stored table with its declared schema."""
-    return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    fmt = fmt or input_format(spark)
+    schema = schemas.TABLE_SCHEMAS[name]
+    path = table_path(data_dir, name, fmt)
+    if fmt == "csv":
+        return read_csv_header(spark, path, schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,8 @@ from tarmac.operators import reports
 from tarmac.operators.clean import finish_clean, prepare_raw
 from tarmac.operators.enrich import ENRICHED_NAMES, Dimensions
 from tarmac.session import work_dir
-from tarmac.sources.tables import read_table
+from tarmac.sources.delimited import text_schema, typed_from_text
+from tarmac.sources.tables import input_format, read_table
 
 
 # The file source skips files older than this, measured from the newest file
@@ -20,19 +21,25 @@ from tarmac.sources.tables import read_table
 MAX_FILE_AGE = "365000d"
 
 
-def raw_flight_stream(spark: SparkSession, landing_dir: str, pattern: str = "*.parquet",
+def raw_flight_stream(spark: SparkSession, landing_dir: str, pattern: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw flight rows of Parquet files arriving in ``landing_dir``, in any order.
+    """Raw flight rows of files arriving in ``landing_dir``, in any order.
 
-    Every new file is read whatever its modification time, so a delivery of
-    old records after newer ones is not skipped.
+    Files are Parquet, or delimited text with a header row when the session
+    setting ``tarmac.input.format`` is ``csv``.  Every new file is read
+    whatever its modification time, so a delivery of old records after newer
+    ones is not skipped.
     """
-    reader = (spark.readStream.schema(schemas.RAW_FLIGHTS)
-              .option("pathGlobFilter", pattern)
+    fmt = input_format(spark)
+    reader = (spark.readStream.option("pathGlobFilter", pattern or f"*.{fmt}")
               .option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(landing_dir)
+    if fmt == "csv":
+        text = (reader.schema(text_schema(schemas.RAW_FLIGHTS))
+                .options(header="true", quote='"', escape='"').csv(landing_dir))
+        return typed_from_text(text, schemas.RAW_FLIGHTS)
+    return reader.schema(schemas.RAW_FLIGHTS).parquet(landing_dir)
 
 
 def clean_stream(raw: DataFrame, airports: DataFrame, carriers: DataFrame) -> DataFrame:
@@ -56,7 +63,7 @@ def _trigger(writer, every: str | None):
 
 
 def start_clean_stream(spark: SparkSession, landing_dir: str, dims_dir: str, table_dir: str,
-                       checkpoint_dir: str, pattern: str = "*.parquet",
+                       checkpoint_dir: str, pattern: str | None = None,
                        max_files_per_trigger: int | None = None,
                        every: str | None = None) -> StreamingQuery:
     """Start cleaning arriving files into ``table_dir``; returns the running query.
@@ -75,7 +82,7 @@ def start_clean_stream(spark: SparkSession, landing_dir: str, dims_dir: str, tab
 
 
 def run_clean_stream(spark: SparkSession, landing_dir: str, dims_dir: str, table_dir: str,
-                     checkpoint_dir: str, pattern: str = "*.parquet",
+                     checkpoint_dir: str, pattern: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Clean all files available now, appending new clean rows to ``table_dir``,
     and return the table."""
@@ -86,7 +93,7 @@ def run_clean_stream(spark: SparkSession, landing_dir: str, dims_dir: str, table
 
 def start_report_stream(spark: SparkSession, report: Callable[[DataFrame], DataFrame],
                         landing_dir: str, dims_dir: str, table_dir: str, checkpoint_dir: str,
-                        pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
+                        pattern: str | None = None, max_files_per_trigger: int | None = None,
                         every: str | None = None) -> StreamingQuery:
     """Start keeping a report current; returns the running query.
 
@@ -111,7 +118,7 @@ def start_report_stream(spark: SparkSession, report: Callable[[DataFrame], DataF
 
 def run_report_stream(spark: SparkSession, report: Callable[[DataFrame], DataFrame],
                       landing_dir: str, dims_dir: str, table_dir: str, checkpoint_dir: str,
-                      pattern: str = "*.parquet",
+                      pattern: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Bring a report up to date with all files available now and return its table."""
     start_report_stream(spark, report, landing_dir, dims_dir, table_dir, checkpoint_dir,
@@ -121,7 +128,8 @@ def run_report_stream(spark: SparkSession, report: Callable[[DataFrame], DataFra
 
 # --- jobs over the raw flight file(s) of a data folder ---------------------------
 
-RAW_PATTERN = "raw_flights*.parquet"
+def _raw_pattern(spark: SparkSession) -> str:
+    return f"raw_flights*.{input_format(spark)}"
 
 
 def _paths(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, str]:
@@ -133,13 +141,14 @@ def streaming_flight_cleaning(spark: SparkSession, data_dir: str,
                               out_dir: str | None = None) -> DataFrame:
     """Clean raw flight files of ``data_dir`` as a stream and return the clean table."""
     table, ckpt = _paths(spark, "streaming_flight_cleaning", out_dir)
-    return run_clean_stream(spark, data_dir, data_dir, table, ckpt, RAW_PATTERN)
+    return run_clean_stream(spark, data_dir, data_dir, table, ckpt, _raw_pattern(spark))
 
 
 def _report_job(op: Callable[[DataFrame], DataFrame], name: str):
     def job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
         table, ckpt = _paths(spark, name, out_dir)
-        return run_report_stream(spark, op, data_dir, data_dir, table, ckpt, RAW_PATTERN)
+        return run_report_stream(spark, op, data_dir, data_dir, table, ckpt,
+                                 _raw_pattern(spark))
     job.__name__ = name
     job.__qualname__ = name
     job.__doc__ = (f"Streaming version of: {op.__doc__.strip().splitlines()[0]}\n\n"

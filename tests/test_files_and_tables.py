@@ -85,3 +85,23 @@ def test_fingerprint_tells_multisets_apart(spark):
     c = spark.createDataFrame([(1, None), (None, 1), (None, 1)], "x int, y int")
     assert table_fingerprint(a).first() == table_fingerprint(b.repartition(3)).first()
     assert table_fingerprint(a).first() != table_fingerprint(c).first()
+
+
+def test_jobs_run_on_delimited_inputs(spark, sf001, scratch):
+    from tarmac.plans import reports
+    from tarmac.sources.tables import FORMAT_SETTING, read_table
+    csv_dir, parquet_dir = os.path.join(scratch, "csv"), os.path.join(scratch, "parquet")
+    for name in ["raw_flights", "airports", "carriers", "state_names", "state_shapes"]:
+        write_csv(read_table(spark, sf001, name, "parquet"),
+                  os.path.join(csv_dir, f"{name}.csv"), header=True)
+        read_table(spark, csv_dir, name, "csv").write.parquet(
+            os.path.join(parquet_dir, f"{name}.parquet"))
+    spark.conf.set(FORMAT_SETTING, "csv")
+    try:
+        from_csv = rows_of_spark(reports.state_delay_rate_map(spark, csv_dir))
+        rates = rows_of_spark(reports.state_delay_rate(spark, csv_dir, out_dir=scratch + "/o"))
+    finally:
+        spark.conf.unset(FORMAT_SETTING)
+    assert_same_rows(from_csv, rows_of_spark(reports.state_delay_rate_map(spark, parquet_dir)))
+    assert_same_rows(rates, rows_of_spark(reports.state_delay_rate(spark, parquet_dir,
+                                                                   out_dir=scratch + "/p")))

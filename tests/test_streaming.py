@@ -111,3 +111,23 @@ def test_continuous_report_stream_picks_up_new_files(spark, sf001, scratch):
     got = spark.read.parquet(out + "/table")
     assert_same_rows(rows_of_spark(got),
                      rows_of_spark(reports.cancellations_by_month(clean_table(spark, sf001))))
+
+
+def test_stream_of_delimited_files(spark, sf001, scratch):
+    from tarmac.sources.delimited import write_csv
+    from tarmac.sources.tables import FORMAT_SETTING
+    csv_dir = os.path.join(scratch, "csv")
+    for name in ["raw_flights", "airports", "carriers"]:
+        table = read_table(spark, sf001, name, "parquet")
+        write_csv(table.repartition(3) if name == "raw_flights" else table,
+                  os.path.join(csv_dir, f"{name}.csv"), header=True)
+    out = os.path.join(scratch, "out")
+    spark.conf.set(FORMAT_SETTING, "csv")
+    try:
+        got = rows_of_spark(stream.run_report_stream(
+            spark, reports.state_delay_rate, os.path.join(csv_dir, "raw_flights.csv"), csv_dir,
+            out + "/table", out + "/ckpt", max_files_per_trigger=1))
+        expected = rows_of_spark(reports.state_delay_rate(clean_table(spark, csv_dir)))
+    finally:
+        spark.conf.unset(FORMAT_SETTING)
+    assert_same_rows(got, expected)
