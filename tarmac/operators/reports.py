@@ -293,6 +293,18 @@ def airport_delay_rate(clean: DataFrame) -> DataFrame:
             .orderBy(F.desc("DelayRate"), "Origin", F.asc_nulls_last("OriginAirport")))
 
 
+def route_carrier_share(clean: DataFrame) -> DataFrame:
+    """Each airline's share of the flights on every directed route (market share).
+
+    The share window runs over the aggregated (route, airline) rows, so a busy
+    route contributes one row per airline, not its flights.
+    """
+    per_route = Window.partitionBy("Origin", "Dest")
+    return (clean.groupBy("Origin", "Dest", F.col("Description").alias("Airline"))
+            .agg(_count().alias("Flights"))
+            .withColumn("Share", percentage("Flights", F.sum("Flights").over(per_route))))
+
+
 def weekday_hour_delay(clean: DataFrame) -> DataFrame:
     """Delay rate per day of week and scheduled departure hour, for schedule planning."""
     hour = F.floor(F.col("CRSDepTime") / 100).cast("int")
@@ -466,3 +478,9 @@ SELECT DayOfWeek, Hour, Flights, DelayedFlights, CAST(DelayedFlights AS DOUBLE)
 FROM (SELECT DayOfWeek, CAST(floor(CRSDepTime / 100) AS INTEGER) AS Hour, count(*) AS Flights,
              CAST(count_if({_DELAYED}) AS BIGINT) AS DelayedFlights
       FROM clean GROUP BY 1, 2)"""
+
+ROUTE_CARRIER_SHARE_SQL = CLEAN_FLIGHTS_CTE + """
+SELECT Origin, Dest, Airline, Flights,
+       CAST(Flights AS DOUBLE) / sum(Flights) OVER (PARTITION BY Origin, Dest) * 100 AS Share
+FROM (SELECT Origin, Dest, Description AS Airline, count(*) AS Flights
+      FROM clean GROUP BY Origin, Dest, Description)"""

@@ -68,6 +68,7 @@ airline_state_delays = _plain(reports.airline_state_delays, "airline_state_delay
 diverted_by_origin = _plain(reports.diverted_by_origin, "diverted_by_origin")
 airport_delay_rate = _plain(reports.airport_delay_rate, "airport_delay_rate")
 weekday_hour_delay = _plain(reports.weekday_hour_delay, "weekday_hour_delay")
+route_carrier_share = _plain(reports.route_carrier_share, "route_carrier_share")
 
 
 def on_time_arrival_rate(spark: SparkSession, data_dir: str, threshold: int = 15) -> DataFrame:

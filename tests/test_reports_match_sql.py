@@ -39,6 +39,7 @@ CASES = [
     (jobs.on_time_arrival_rate, reports.ON_TIME_ARRIVAL_RATE_SQL, True),
     (jobs.airport_delay_rate, reports.AIRPORT_DELAY_RATE_SQL, True),
     (jobs.weekday_hour_delay, reports.WEEKDAY_HOUR_DELAY_SQL, False),
+    (jobs.route_carrier_share, reports.ROUTE_CARRIER_SHARE_SQL, False),
     (jobs.state_delay_rate_map, maps.STATE_DELAY_RATE_MAP_SQL, False),
     (jobs.state_total_delays_map, maps.STATE_TOTAL_DELAYS_MAP_SQL, False),
     (jobs.popular_destinations_map, maps.POPULAR_DESTINATIONS_MAP_SQL, False),
