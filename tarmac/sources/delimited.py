@@ -19,7 +19,7 @@ _COMMON = {"sep": ",", "quote": '"', "escape": '"'}
 _WRITE = {**_COMMON, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
           "quoteAll": "false"}
 _READ = {**_COMMON, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-         "mode": "PERMISSIVE", "multiLine": "false"}
+         "mode": "PERMISSIVE"}
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overwrite") -> None:
@@ -51,24 +51,31 @@ def _typed(field: StructField, blank_is_null: bool = False) -> Column:
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType,
-                   header: bool = False) -> DataFrame:
+                   header: bool = False, multi_line: bool = True) -> DataFrame:
     """Read delimited text against a declared schema, position by position.
 
     Fields are read as text and converted with forgiving casts, so a bad value
-    becomes NULL instead of failing the job or the whole row.
+    becomes NULL instead of failing the job or the whole row.  ``multi_line``
+    keeps quoted line breaks inside values; it reads each file in one task,
+    which suits folders of part files written by Spark.
     """
     raw = (spark.read.options(**_READ).option("header", str(header).lower())
+           .option("multiLine", str(multi_line).lower())
            .option("enforceSchema", "true").schema(_as_text(schema)).csv(path))
     return raw.select([_typed(f) for f in schema.fields])
 
 
-def read_csv_header(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv_header(spark: SparkSession, path: str, schema: StructType | None = None,
+                    multi_line: bool = False) -> DataFrame:
     """Read delimited text with a header row.
 
     With a schema the header names are checked against it; without one, types
     are inferred (an extra pass over the file).  Empty fields and 'NA' are NULL.
+    Large single-file deliveries stay splittable unless ``multi_line`` asks for
+    quoted line breaks to be kept.
     """
-    reader = spark.read.options(**_READ).option("header", "true").option("nullValue", "NA")
+    reader = (spark.read.options(**_READ).option("header", "true").option("nullValue", "NA")
+              .option("multiLine", str(multi_line).lower()))
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     return (reader.option("enforceSchema", "false").schema(_as_text(schema)).csv(path)
@@ -91,4 +98,5 @@ def text_schema(schema: StructType) -> StructType:
 
 def read_csv_positional(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     """Read headerless delimited text, inferring types and naming columns by position."""
-    return (spark.read.options(**_READ).option("inferSchema", "true").csv(path).toDF(*names))
+    return (spark.read.options(**_READ).option("multiLine", "false")
+            .option("inferSchema", "true").csv(path).toDF(*names))

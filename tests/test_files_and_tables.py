@@ -14,13 +14,13 @@ from conftest import assert_same_rows, rows_of_duck, rows_of_spark
 
 
 def test_awkward_text_survives_a_round_trip(spark, scratch):
-    # made-up values with commas, quotes, tabs, padding and the N/A marker
-    rows = [("a,b", 'say "hi"', "\tpad ", "N/A", 1), (None, "", "x", "y", None)]
+    # made-up values with commas, quotes, tabs, padding, a line break and the N/A marker
+    rows = [("a,b", 'say "hi"', "\tpad ", "N/A", 1), (None, "", "x", "two\nlines", None)]
     df = spark.createDataFrame(rows, "a string, b string, c string, d string, n int")
     path = os.path.join(scratch, "t")
     write_csv(df, path, header=False)
     back = read_csv_typed(spark, path, df.schema)
-    expected = [("a,b", 'say "hi"', "\tpad ", "N/A", 1), (None, None, "x", "y", None)]
+    expected = [("a,b", 'say "hi"', "\tpad ", "N/A", 1), (None, None, "x", "two\nlines", None)]
     assert sorted(map(tuple, back.collect()), key=str) == sorted(expected, key=str)
 
 
