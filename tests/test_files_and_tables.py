@@ -105,3 +105,30 @@ def test_jobs_run_on_delimited_inputs(spark, sf001, scratch):
     assert_same_rows(from_csv, rows_of_spark(reports.state_delay_rate_map(spark, parquet_dir)))
     assert_same_rows(rates, rows_of_spark(reports.state_delay_rate(spark, parquet_dir,
                                                                    out_dir=scratch + "/p")))
+
+
+def test_positional_reader_views_exports_and_write_modes(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from tarmac.sources.catalog import view_query
+    from tarmac.sources.delimited import export_query, read_csv_positional
+
+    # made-up report rows
+    df = spark.createDataFrame([("A", 3, 1.5), ("B, Inc.", 4, 2.5)], "k string, n int, x double")
+    path = os.path.join(scratch, "plain")
+    write_csv(df, path, header=False, mode="errorifexists")
+    with pytest.raises(AnalysisException):
+        write_csv(df, path, header=False, mode="errorifexists")
+    back = read_csv_positional(spark, path, ["key", "count", "value"])
+    assert back.columns == ["key", "count", "value"]
+    assert sorted(map(tuple, back.collect())) == [("A", 3, 1.5), ("B, Inc.", 4, 2.5)]
+
+    total = view_query(df, "made_up_report", "SELECT sum(n) AS n FROM made_up_report")
+    assert total.first().n == 7
+    exported = os.path.join(scratch, "exported")
+    export_query(spark, "SELECT k, n FROM made_up_report WHERE n > 3", exported)
+    export_query(spark, "SELECT k, n FROM made_up_report WHERE n > 3", exported)
+    again = read_csv_typed(spark, exported, schemas._struct([("k", schemas.STR),
+                                                             ("n", schemas.INT)]))
+    assert [tuple(r) for r in again.collect()] == [("B, Inc.", 4)]
