@@ -3,6 +3,8 @@ removing duplicates from the joined rows.  Also the shape profile."""
 
 from __future__ import annotations
 
+import os
+
 from tarmac.operators.clean import clean_enriched, clean_flights
 from tarmac.operators.enrich import enrich_flights
 from tarmac.operators.profile import table_shape
@@ -10,8 +12,6 @@ from tarmac.sources import load_tables
 
 from conftest import assert_same_rows, data_root, rows_of_spark
 
-import os
-
 
 def test_dedup_before_joins_equals_dedup_after(spark, sf001):
     for folder in [sf001, os.path.join(data_root(), "odd")]:
