@@ -5,7 +5,7 @@ replaced by stand-in markers, rows equal in every column are kept once, and
 two columns are derived: the flight Date as text and the arrival status
 ArrDelayFlag.
 
-Plan shape: the duplicate removal is the only shuffle.  It runs on the raw-side
+Plan shape: the duplicate removal is the only shuffle of flight rows.  It runs on the raw-side
 columns (codes normalised, markers filled, TailNum dropped) before the
 dimension joins, together with duplicate-free dimensions; the resulting set of
 rows is the same as removing duplicates from the joined rows, but the shuffle
