@@ -3,8 +3,9 @@
     spark-submit tarmac/cli.py state_delay_rate s3a://bucket/flights --show 20
     python -m tarmac.cli flight_report_batch /data/flights --out /data/reports
 
-The job's result is written as Parquet to ``--save`` when given, and the first
-rows are printed with ``--show``.  Jobs that publish files take ``--out``.
+The job's result is written as Parquet to ``--save`` when given, the first
+rows are printed with ``--show`` and its physical plan with ``--explain``.
+Jobs that publish files take ``--out``.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="output folder for jobs that publish files")
     parser.add_argument("--save", help="write the job's result as Parquet here")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
+    parser.add_argument("--explain", action="store_true",
+                        help="print the formatted physical plan of the job's result")
     parser.add_argument("--cluster", action="store_true", help="apply large-cluster settings")
     args = parser.parse_args(argv)
 
@@ -51,6 +54,8 @@ def main(argv: list[str] | None = None) -> int:
             if key in inspect.signature(fn).parameters:
                 kwargs[key] = args.out
     result = fn(spark, args.data_dir, **kwargs)
+    if args.explain:
+        result.explain("formatted")
     if args.save:
         result.write.mode("overwrite").parquet(args.save)
     if args.show:
