@@ -131,3 +131,29 @@ def test_stream_of_delimited_files(spark, sf001, scratch):
     finally:
         spark.conf.unset(FORMAT_SETTING)
     assert_same_rows(got, expected)
+
+
+def test_batch_that_fails_midway_is_redone_after_restart(spark, sf001, scratch):
+    import shutil
+
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    landing = os.path.join(scratch, "landing")
+    files = _land(spark, sf001, landing, None, 3)
+    out = os.path.join(scratch, "report")
+    _arrive(files[:2], landing)
+    stream.run_report_stream(spark, reports.state_delay_rate, landing, sf001,
+                             out + "/table", out + "/ckpt")
+    # a delivery that cannot be read yet: made-up bytes under a Parquet name
+    broken = os.path.join(landing, "late-delivery.parquet")
+    with open(broken, "wb") as f:
+        f.write(b"not parquet data")
+    with pytest.raises(StreamingQueryException):
+        stream.run_report_stream(spark, reports.state_delay_rate, landing, sf001,
+                                 out + "/table", out + "/ckpt")
+    shutil.copyfile(files[2], broken)
+    result = stream.run_report_stream(spark, reports.state_delay_rate, landing, sf001,
+                                      out + "/table", out + "/ckpt")
+    assert_same_rows(rows_of_spark(result),
+                     rows_of_spark(reports.state_delay_rate(clean_table(spark, sf001))))
