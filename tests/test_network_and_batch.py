@@ -40,3 +40,18 @@ def test_report_batch_writes_every_output(spark, sf001, scratch):
     assert summary["state_delay_rate"].rows == reports.state_delay_rate(spark, sf001).count()
     for name in batch.REPORTS:
         assert os.path.isdir(os.path.join(scratch, name))
+
+
+def test_report_batch_outputs_match_sql(spark, duck, sf001, scratch):
+    from tarmac.operators import maps
+    from tarmac.operators import reports as report_ops
+    from tarmac.sources.delimited import read_csv_header
+
+    batch.flight_report_batch(spark, sf001, out_dir=scratch)
+    rate_map = read_csv_header(spark, os.path.join(scratch, "state_delay_rate_map"),
+                               spark.sql("SELECT '' AS NAME, 0D AS DelayRate").schema)
+    assert_same_rows(rows_of_spark(rate_map), rows_of_duck(duck, maps.STATE_DELAY_RATE_MAP_SQL))
+    months = read_csv_header(spark, os.path.join(scratch, "cancellations_by_month"),
+                             spark.sql("SELECT 0 AS Month, 0L AS TotalCancellations").schema)
+    assert_same_rows(rows_of_spark(months),
+                     rows_of_duck(duck, report_ops.CANCELLATIONS_BY_MONTH_SQL))
