@@ -14,7 +14,7 @@ from tarmac import schemas
 from tarmac.operators import reports
 from tarmac.operators.maps import state_metric_map
 from tarmac.plans.common import clean_table, output_dir, sub
-from tarmac.sources.delimited import write_csv
+from tarmac.sources.delimited import read_csv_typed, write_csv
 from tarmac.sources.tables import read_table
 
 REPORTS = {
@@ -56,8 +56,11 @@ def flight_report_batch(spark: SparkSession, data_dir: str,
         write_csv(op(clean), path, header=True, mode="overwrite")
         written.append((name, path))
     for name, (source, code_col, metric) in MAPS.items():
+        # the map tables join the small report files just written, instead of
+        # aggregating the clean table again
         path = sub(out, name)
-        report = REPORTS[source](clean)
+        report = read_csv_typed(spark, sub(out, source), REPORTS[source](clean).schema,
+                                header=True)
         write_csv(state_metric_map(report, code_col, metric, state_names, state_shapes),
                   path, header=True, mode="overwrite")
         written.append((name, path))
