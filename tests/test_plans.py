@@ -55,3 +55,5 @@ def test_report_aggregates_partially_before_the_shuffle(spark, sf001):
     top = tree.split("BroadcastHashJoin")[0]
     # partial aggregate, exchange on the state, final aggregate, then the sort
     assert top.count("HashAggregate") >= 2
+    assert "partial_count" in text
+    assert re.search(r"hashpartitioning\(OriginState", text)
