@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest
 from tarmac.llm.documents import annotate
 from tarmac.session import materialize
 
-COORDINATES = 24
+COORDINATES = 48
 #: Chance at which a pair just similar enough may agree in too few coordinates.
 MISS = 1e-6
 #: Documents that are compared with each other in one go.
