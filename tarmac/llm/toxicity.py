@@ -21,7 +21,7 @@ BUCKETS = 1 << 22
 #: Bytes of the beginnings of longer words that are terms too.
 STEMS = (5, 6, 7, 8)
 #: Labelled documents the model is fitted to, at most; and terms it has weights for.
-TRAINING_DOCUMENTS, TERMS = 20_000, 1024
+TRAINING_DOCUMENTS, TERMS = 10_000, 1024
 #: Standard errors by which a term's share among toxic documents has to differ.
 MIN_SIGNAL = 4.0
 FACTORS, STEPS, RATE, DECAY = 4, 250, 0.05, 2e-4
@@ -54,7 +54,7 @@ def fit(documents: list[np.ndarray], toxic: np.ndarray, seed: int = 0) -> Factor
     """Fit to documents given as hashed terms, by Adam on the logistic loss."""
     n1, n = float(toxic.sum()), len(toxic)
     every = np.concatenate([*documents, np.empty(0, np.int32)])
-    label = np.repeat(toxic, [len(d) for d in documents]) if n else np.empty(0)
+    label = np.repeat(toxic.astype(np.float32), [len(d) for d in documents]) if n else np.empty(0, np.float32)
     terms, inverse = np.unique(every, return_inverse=True)
     df, df1 = np.bincount(inverse, minlength=len(terms)), np.bincount(inverse, label, len(terms))
     n0, share = max(n - n1, 1), (df + 1) / (n + 2)
