@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac import schemas
@@ -19,22 +20,30 @@ from tarmac.sources.tables import input_format, read_table
 # The file source skips files older than this, measured from the newest file
 # it has seen; records may arrive in any order, so no file may be too old.
 MAX_FILE_AGE = "365000d"
+# Files of one batch at most, so that a long backlog is worked off in steps.
+MAX_FILES_PER_BATCH = 1000
+
+
+def _reader(spark: SparkSession, max_files_per_trigger: int | None):
+    return (spark.readStream.option("maxFileAge", MAX_FILE_AGE)
+            .option("maxFilesPerTrigger", str(max_files_per_trigger or MAX_FILES_PER_BATCH)))
 
 
 def raw_flight_stream(spark: SparkSession, landing_dir: str, pattern: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw flight rows of files arriving in ``landing_dir``, in any order.
 
+    ``landing_dir`` can hold wildcards; ``pattern`` limits the file names.
+
     Files are Parquet, or delimited text with a header row when the session
     setting ``tarmac.input.format`` is ``csv``.  Every new file is read
     whatever its modification time, so a delivery of old records after newer
     ones is not skipped.
     """
     fmt = input_format(spark)
-    reader = (spark.readStream.option("pathGlobFilter", pattern or f"*.{fmt}")
-              .option("maxFileAge", MAX_FILE_AGE))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = _reader(spark, max_files_per_trigger)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if fmt == "csv":
         text = (reader.schema(text_schema(schemas.RAW_FLIGHTS))
                 .options(header="true", quote='"', escape='"').csv(landing_dir))
@@ -98,17 +107,38 @@ def start_report_stream(spark: SparkSession, report: Callable[[DataFrame], DataF
     """Start keeping a report current; returns the running query.
 
     The report operator is the batch one, applied to the streaming clean table
-    as a stateful aggregation; after every batch its complete result replaces
-    the table at ``table_dir``.  A batch replayed after a stop rewrites the same
-    complete result, so the table never counts a row twice.  ``every`` works as
-    in ``start_clean_stream``.
+    as a stateful aggregation.  ``read_report`` gives its latest complete result.
+    ``every`` works as in ``start_clean_stream``.  To keep several reports current,
+    run one cleaning stream and let ``start_clean_report_stream`` read its table,
+    so that duplicates are removed once.
     """
     airports, carriers = _dims(spark, dims_dir)
     raw = raw_flight_stream(spark, landing_dir, pattern, max_files_per_trigger)
-    result = report(clean_stream(raw, airports, carriers))
+    return _publish(report(clean_stream(raw, airports, carriers)), table_dir, checkpoint_dir, every)
+
+
+def start_clean_report_stream(spark: SparkSession, report: Callable[[DataFrame], DataFrame],
+                              clean_dir: str, table_dir: str, checkpoint_dir: str,
+                              max_files_per_trigger: int | None = None,
+                              every: str | None = None) -> StreamingQuery:
+    """Start keeping a report on a cleaning stream's table current.
+
+    The table has no duplicates, so the state holds the report's groups only.
+    """
+    clean = _reader(spark, max_files_per_trigger).schema(schemas.CLEAN).parquet(clean_dir)
+    return _publish(report(clean), table_dir, checkpoint_dir, every)
+
+
+def _publish(result: DataFrame, table_dir: str, checkpoint_dir: str,
+             every: str | None) -> StreamingQuery:
+    """Write the complete result of each batch, with its order, to a folder of its own.
 
+    Earlier results stay, so readers always find a complete one; a batch that is
+    replayed after a stop writes its own folder again.
+    """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
+        (batch.withColumn("position", F.monotonically_increasing_id()).coalesce(1)
+         .write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch_id}"))
 
     writer = (result.writeStream.outputMode("complete")
               .foreachBatch(publish)
@@ -116,6 +146,14 @@ def start_report_stream(spark: SparkSession, report: Callable[[DataFrame], DataF
     return _trigger(writer, every).start()
 
 
+def read_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The latest complete result of a report stream, in the report's order."""
+    results = spark.read.parquet(table_dir)
+    newest = results.agg(F.max("batch")).first()[0]
+    return (results.where(F.col("batch") == F.lit(newest)).orderBy("position")
+            .drop("batch", "position"))
+
+
 def run_report_stream(spark: SparkSession, report: Callable[[DataFrame], DataFrame],
                       landing_dir: str, dims_dir: str, table_dir: str, checkpoint_dir: str,
                       pattern: str | None = None,
@@ -123,37 +161,41 @@ def run_report_stream(spark: SparkSession, report: Callable[[DataFrame], DataFra
     """Bring a report up to date with all files available now and return its table."""
     start_report_stream(spark, report, landing_dir, dims_dir, table_dir, checkpoint_dir,
                         pattern, max_files_per_trigger).awaitTermination()
-    return spark.read.parquet(table_dir)
+    return read_report(spark, table_dir)
 
 
 # --- jobs over the raw flight file(s) of a data folder ---------------------------
 
-def _raw_pattern(spark: SparkSession) -> str:
-    return f"raw_flights*.{input_format(spark)}"
+def _raw_files(spark: SparkSession, data_dir: str) -> str:
+    """The raw flights of a data folder, be they one file or folders of part files."""
+    return f"{data_dir.rstrip('/')}/raw_flights*.{input_format(spark)}"
 
 
-def _paths(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, str]:
-    base = out_dir if out_dir else work_dir(spark, name)
-    return f"{base.rstrip('/')}/table", f"{base.rstrip('/')}/checkpoint"
+def _clean_to(spark: SparkSession, data_dir: str, base: str) -> DataFrame:
+    return run_clean_stream(spark, _raw_files(spark, data_dir), data_dir, f"{base}/clean",
+                            f"{base}/clean_checkpoint")
 
 
 def streaming_flight_cleaning(spark: SparkSession, data_dir: str,
                               out_dir: str | None = None) -> DataFrame:
     """Clean raw flight files of ``data_dir`` as a stream and return the clean table."""
-    table, ckpt = _paths(spark, "streaming_flight_cleaning", out_dir)
-    return run_clean_stream(spark, data_dir, data_dir, table, ckpt, _raw_pattern(spark))
+    return _clean_to(spark, data_dir, (out_dir or work_dir(spark, "streaming_cleaning")).rstrip("/"))
 
 
 def _report_job(op: Callable[[DataFrame], DataFrame], name: str):
     def job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-        table, ckpt = _paths(spark, name, out_dir)
-        return run_report_stream(spark, op, data_dir, data_dir, table, ckpt,
-                                 _raw_pattern(spark))
+        base = (out_dir or work_dir(spark, name)).rstrip("/")
+        _clean_to(spark, data_dir, base)
+        table = f"{base}/{name}"
+        start_clean_report_stream(spark, op, f"{base}/clean", table,
+                                  f"{table}_checkpoint").awaitTermination()
+        return read_report(spark, table)
     job.__name__ = name
     job.__qualname__ = name
     job.__doc__ = (f"Streaming version of: {op.__doc__.strip().splitlines()[0]}\n\n"
-                   "Reads raw flight files of ``data_dir`` as a stream; the result table is"
-                   " rewritten after each batch.")
+                   "Cleans the raw flight files of ``data_dir`` as a stream and keeps the report on"
+                   " the clean table current.  Reports with one ``out_dir`` share that table, and"
+                   " later calls go on where the last one stopped.")
     return job
 
 

@@ -108,7 +108,7 @@ def test_continuous_report_stream_picks_up_new_files(spark, sf001, scratch):
         query.processAllAvailable()
     finally:
         query.stop()
-    got = spark.read.parquet(out + "/table")
+    got = stream.read_report(spark, out + "/table")
     assert_same_rows(rows_of_spark(got),
                      rows_of_spark(reports.cancellations_by_month(clean_table(spark, sf001))))
 
