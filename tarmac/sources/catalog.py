@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -42,10 +44,10 @@ def view_query(df: DataFrame, view: str, sql: str) -> DataFrame:
 def load_clean_table(spark: SparkSession, clean: DataFrame, name: str, location: str) -> DataFrame:
     """Recreate the 35-column clean flight table, append the clean rows, read it back.
 
-    A job stopped part-way leaves no committed rows (the writer commits files
-    only at the end), and rerunning drops and recreates the table, so exactly
-    one copy of each row is ever visible.
+    Every load has a new folder below ``location``, which the recreated table
+    points to, so files of earlier or interrupted loads are never part of it and
+    exactly one copy of each row is visible.  Earlier folders are left to the user.
     """
-    table_create(spark, name, schemas.CLEAN, location)
+    table_create(spark, name, schemas.CLEAN, f"{location.rstrip('/')}/load-{uuid.uuid4().hex[:12]}")
     table_load(spark, name, clean.select(schemas.CLEAN_NAMES))
     return spark.table(name)

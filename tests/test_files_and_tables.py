@@ -52,7 +52,7 @@ def test_catalog_load_rerun_keeps_one_copy(spark, sf001, scratch):
     clean = clean_table(spark, sf001)
     first = load_clean_table(spark, clean, "test_clean_flights", os.path.join(scratch, "one"))
     n = first.count()
-    again = load_clean_table(spark, clean, "test_clean_flights", os.path.join(scratch, "two"))
+    again = load_clean_table(spark, clean, "test_clean_flights", os.path.join(scratch, "one"))
     assert again.count() == n == clean.count()
     assert [f.name for f in again.schema.fields] == schemas.CLEAN_NAMES
 
