@@ -83,8 +83,3 @@ def sentinel_free(cols: list[str], value: int = schemas.DELAY_MISSING) -> Column
 def percentage(part: str | Column, whole: str | Column) -> Column:
     """part / whole * 100, dividing first, as a double; NULL when whole is 0."""
     return F.try_divide(_col(part).cast("double"), _col(whole).cast("double")) * F.lit(100.0)
-
-
-def clamp_negatives(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Set negative values to 0, leaving NULL as NULL."""
-    return df.withColumns({c: F.when(F.col(c) < 0, F.lit(0)).otherwise(F.col(c)) for c in cols})

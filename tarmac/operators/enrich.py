@@ -21,16 +21,6 @@ ENRICHED_NAMES = [n for n, _ in schemas.ENRICHED_COLUMNS]
 RAW_NAMES = [n for n, _ in schemas.RAW_FLIGHT_COLUMNS]
 
 
-def airport_dimension(airports: DataFrame, role: str) -> DataFrame:
-    """Airport attributes keyed by normalised code, prefixed by role ('Origin' or 'Dest')."""
-    return airports.select(
-        normalize_code("iata").alias(role),
-        F.col("airport").alias(f"{role}Airport"),
-        F.col("city").alias(f"{role}City"),
-        F.col("state").alias(f"{role}State"),
-    )
-
-
 def carrier_dimension(carriers: DataFrame) -> DataFrame:
     return carriers.select(F.col("Code").alias("UniqueCarrier"), "Description")
 

@@ -34,13 +34,11 @@ def busiest_origin(routes: DataFrame) -> str | None:
     return top[0]["Origin"] if top else None
 
 
-def hub_reachability(clean: DataFrame, hub: str | None = None,
-                     max_legs: int | None = None) -> DataFrame:
+def hub_reachability(clean: DataFrame, hub: str | None = None) -> DataFrame:
     """Fewest legs from the hub to every airport reachable over the links.
 
     Breadth-first search: each step joins the newest frontier to the links and
-    keeps airports not reached before.  ``max_legs`` optionally bounds the
-    search depth; by default it runs until no new airport is reached.
+    keeps airports not reached before, until there are no new ones.
     """
     spark = clean.sparkSession
     routes = materialize(route_counts(clean))
@@ -53,7 +51,7 @@ def hub_reachability(clean: DataFrame, hub: str | None = None,
     reached = materialize(spark.createDataFrame([(hub, 0)], schema))
     frontier = reached
     legs = 0
-    while max_legs is None or legs < max_legs:
+    while True:
         legs += 1
         step = (frontier.join(links, frontier["Airport"] == links["Origin"])
                 .select(F.col("Dest").alias("Airport")).distinct()

@@ -9,14 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarmac import schemas
 from tarmac.operators.clean import ENRICHED_FLIGHTS_CTE
 
 
-def table_layout(df: DataFrame, table_name: str) -> DataFrame:
-    """One row per column: name, 1-based position, Spark type, table rows and columns."""
-    fields = df.schema.fields
+def table_layout(df: DataFrame, table_name: str, stored: StructType | None = None) -> DataFrame:
+    """One row per column: name, 1-based position, Spark type, table rows and columns.
+
+    ``stored`` is the schema of the files where ``df`` is read by another one.
+    """
+    fields = (stored or df.schema).fields
     rows = F.array(*[
         F.struct(F.lit(table_name).alias("table_name"), F.lit(i + 1).alias("column_position"),
                  F.lit(f.name).alias("column_name"),
@@ -77,11 +81,11 @@ def column_min(df: DataFrame, column: str, alias: str | None = None) -> DataFram
 
 def invalid_dates(flights: DataFrame) -> DataFrame:
     """Year/Month/DayofMonth combinations that name no calendar day, with their flights."""
+    dates = flights.groupBy("Year", "Month", "DayofMonth").agg(F.count(F.lit(1)).alias("Flights"))
     invalid = (F.col("Year").isNull() | F.col("Month").isNull() | F.col("DayofMonth").isNull()
                | F.expr("try_to_date(format_string('%04d-%02d-%02d', Year, Month, DayofMonth),"
                         " 'yyyy-MM-dd')").isNull())
-    return (flights.where(invalid).groupBy("Year", "Month", "DayofMonth")
-            .agg(F.count(F.lit(1)).alias("Flights")))
+    return dates.where(invalid)
 
 
 RAW_MONTH_VALUES_SQL = "SELECT DISTINCT Month FROM raw_flights"

@@ -7,6 +7,8 @@ run on each.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac import schemas
@@ -18,15 +20,15 @@ from tarmac.plans.common import (clean_table, enriched_table, materialize, outpu
 from tarmac.sources import load_tables
 from tarmac.sources.catalog import load_clean_table
 from tarmac.sources.delimited import read_csv_typed, write_csv
-from tarmac.sources.tables import read_table
+from tarmac.sources.tables import read_table, stored_schema
 
 
 def raw_file_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Layout (column names, positions, types) and row counts of the three raw inputs."""
-    t = load_tables(spark, data_dir)
-    return (profile.table_layout(t.raw_flights, "raw_flights")
-            .unionByName(profile.table_layout(t.airports, "airports"))
-            .unionByName(profile.table_layout(t.carriers, "carriers")))
+    layouts = [profile.table_layout(read_table(spark, data_dir, name), name,
+                                    stored_schema(spark, data_dir, name))
+               for name in ("raw_flights", "airports", "carriers")]
+    return reduce(DataFrame.unionByName, layouts)
 
 
 def raw_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +57,12 @@ def airport_code_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_ops.airport_code_collisions(read_table(spark, data_dir, "airports"))
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """Store a table once as Parquet; text copies and results are made from that."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def flight_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Join raw flights to airport and carrier names and publish the enriched file.
 
@@ -62,7 +70,7 @@ def flight_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None =
     header row to ``out_dir/enriched_with_header``, replacing earlier output.
     """
     out = output_dir(spark, out_dir, "flight_enrichment")
-    enriched = materialize(enriched_table(spark, data_dir))
+    enriched = _stored(enriched_table(spark, data_dir), sub(out, "table"))
     write_csv(enriched, sub(out, "enriched"), header=False, mode="overwrite")
     write_csv(enriched, sub(out, "enriched_with_header"), header=True, mode="overwrite")
     return enriched
@@ -71,26 +79,22 @@ def flight_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None =
 def flight_cleaning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the clean flight table and publish it as headerless delimited text."""
     out = output_dir(spark, out_dir, "flight_cleaning")
-    clean = materialize(clean_table(spark, data_dir))
+    clean = _stored(clean_table(spark, data_dir), sub(out, "table"))
     write_csv(clean, sub(out, "clean"), header=False, mode="overwrite")
     return clean
 
 
-DEVELOPMENT_SAMPLE_ROWS = 150_000
+DEVELOPMENT_SAMPLE_ROWS = 1_000
 
 
-def enriched_sample(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = 42,
+def enriched_sample(spark: SparkSession, data_dir: str, n: int = DEVELOPMENT_SAMPLE_ROWS, seed: int = 42,
                     out_dir: str | None = None) -> DataFrame:
     """A repeatable sample of exactly n enriched flights, written with and without header.
 
-    An explicit ``n`` larger than the enriched table fails before anything is
-    written.  Without ``n`` the development sample holds 150,000 rows, or the
-    whole table when it is smaller.
+    If the enriched table has fewer rows the job fails before it writes anything.
     """
     out = output_dir(spark, out_dir, "enriched_sample")
     enriched = enriched_table(spark, data_dir)
-    if n is None:
-        n = min(DEVELOPMENT_SAMPLE_ROWS, enriched.count())
     sample = materialize(sample_exact(enriched, n, seed))
     write_csv(sample, sub(out, "sample"), header=False, mode="overwrite")
     write_csv(sample, sub(out, "sample_with_header"), header=True, mode="overwrite")
@@ -147,7 +151,7 @@ def clean_file_round_trip(spark: SparkSession, data_dir: str,
     raises if the header copy reads back differently (compared by multiset
     fingerprint, one pass over each copy)."""
     out = output_dir(spark, out_dir, "clean_round_trip")
-    clean = materialize(clean_table(spark, data_dir))
+    clean = _stored(clean_table(spark, data_dir), sub(out, "table"))
     write_csv(clean, sub(out, "plain"), header=False, mode="overwrite")
     write_csv(clean, sub(out, "with_header"), header=True, mode="overwrite")
     plain = read_csv_typed(spark, sub(out, "plain"), schemas.CLEAN)

@@ -13,6 +13,7 @@ import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tarmac import schemas
 from tarmac.sources.delimited import read_csv_header
@@ -42,6 +43,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str | None =
     return spark.read.schema(schema).parquet(path)
 
 
+def stored_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
+    """Columns of a table's files as they are stored, whatever is declared."""
+    fmt = input_format(spark)
+    reader = spark.read.option("header", "true") if fmt == "csv" else spark.read
+    return reader.format(fmt).load(table_path(data_dir, name, fmt)).schema
+
+
 @dataclass(frozen=True)
 class FlightTables:
     """The inputs of the cleaning and reporting jobs."""
