@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import approx, reports
+from tarmac.operators import approx, disruptions, reports
 from tarmac.operators.maps import state_lookup_gaps, state_metric_map
 from tarmac.plans.common import clean_table, export_report, output_dir
 from tarmac.sources.tables import read_table
@@ -70,6 +70,23 @@ airport_delay_rate = _plain(reports.airport_delay_rate, "airport_delay_rate")
 weekday_hour_delay = _plain(reports.weekday_hour_delay, "weekday_hour_delay")
 route_carrier_share = _plain(reports.route_carrier_share, "route_carrier_share")
 
+airline_monthly_cancellation_rate = _plain(disruptions.airline_monthly_cancellation_rate,
+                                           "airline_monthly_cancellation_rate")
+cause_minutes_by_month = _plain(disruptions.cause_minutes_by_month, "cause_minutes_by_month")
+airport_worst_cancellation_day = _plain(disruptions.airport_worst_cancellation_day,
+                                        "airport_worst_cancellation_day")
+route_clock_difference = _plain(disruptions.route_clock_difference, "route_clock_difference")
+
+
+def conflicting_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights that the raw records hold more than once with different values."""
+    return disruptions.conflicting_flight_records(read_table(spark, data_dir, "raw_flights"))
+
+
+def route_delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-aircraft minutes passed on to the aircraft's next leg, per route."""
+    return disruptions.route_delay_propagation(read_table(spark, data_dir, "rotation_flights"))
+
 
 def on_time_arrival_rate(spark: SparkSession, data_dir: str, threshold: int = 15) -> DataFrame:
     """Share of recorded arrivals less than ``threshold`` minutes late, per airline."""

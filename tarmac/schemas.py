@@ -39,6 +39,7 @@ STATE_SHAPES = _struct([("NAME", STR), ("STUSPS", STR), ("STATEFP", STR), ("REGI
 
 TABLE_SCHEMAS: dict[str, StructType] = {
     "raw_flights": RAW_FLIGHTS,
+    "rotation_flights": RAW_FLIGHTS,
     "airports": AIRPORTS,
     "carriers": CARRIERS,
     "state_names": STATE_NAMES,
