@@ -7,7 +7,7 @@ passages and credentials are cut out, and the sources are mixed to their weights
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import decontaminate, mixing, near_duplicates, quality, secret_scan
@@ -15,10 +15,11 @@ from tarmac.llm.documents import flat, read_documents
 from tarmac.session import work_dir
 
 
-def with_text(docs: DataFrame, text) -> DataFrame:
-    """The documents with a new text, and its length where they have one."""
-    changed = docs.withColumn("text", text)
-    return changed.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else changed
+def with_text(found: DataFrame, text: Column) -> DataFrame:
+    """The documents in ``row`` with a new text, and its length where they have one."""
+    changed = found.select("row", text.alias("changed"))
+    new = {"text": F.col("changed"), "n_chars": F.length("changed").cast("bigint")}
+    return changed.select(*[new.get(c, F.col("row")[c]).alias(c) for c in found.schema["row"].dataType.names])
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,22 +32,22 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     (five-word shingles, 80 % alike); of equal rows one stays."""
     first = (near_duplicates.near_duplicates(docs)
              .where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("row_key").distinct())
-    return (docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(first, "row_key")
-            .dropDuplicates(["row_key"]).select(*docs.columns))
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
+    return keyed.join(first, "row_key").dropDuplicates(["row_key"]).select("row.*")
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cuts benchmark passages out of the texts."""
     cut = F.udf(decontaminate.cut_words, "string", useArrow=True)
     found = decontaminate.find_passages(docs, read_documents(spark, data_dir, "benchmark"))
-    return with_text(found.select("row.*", "spans"), cut("text", "spans")).select(*docs.columns)
+    return with_text(found, cut("row.text", "spans"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replaces credentials in the texts by a mark."""
     redact = F.udf(secret_scan.redact, "string", useArrow=True)
     found = secret_scan.find_secrets(docs)
-    return with_text(found.select("row.*", "spans"), redact("text", "spans")).select(*docs.columns)
+    return with_text(found, redact("row.text", "spans"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
