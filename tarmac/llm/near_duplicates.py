@@ -98,17 +98,23 @@ def similar(sets: list[np.ndarray], percent: int, least: int) -> np.ndarray:
     return (agree >= least) & (100 * common >= percent * union)
 
 
-def smallest_reachable(members: DataFrame) -> DataFrame:
-    """``label`` of each node (f1, f2): the smallest among all nodes that it can
-    reach from group to group.  Every round passes labels on to whole groups."""
-    members = materialize(members.select("f1", "f2", "group", "label"))
+def connected_sets(members: DataFrame) -> DataFrame:
+    """``root`` of each set (``f1``) in some ``group``: one set for all that it can
+    reach from group to group.
+
+    Each round merges a set into the lowest one that it shares a group with, so the
+    table shrinks from round to round, and fastest where many sets hang together.
+    """
+    found = None
     while True:
-        lowest = members.groupBy("group").agg(F.min("label").alias("lowest"))
-        nodes = members.join(lowest, "group").groupBy("f1", "f2").agg(F.min("lowest").alias("lowest"))
-        after = materialize(members.join(nodes, ["f1", "f2"]))
-        if after.where(~F.col("label").eqNullSafe(F.col("lowest"))).isEmpty():
-            return nodes.withColumnRenamed("lowest", "label")
-        members = after.select("f1", "f2", "group", F.col("lowest").alias("label"))
+        lowest = members.groupBy("group").agg(F.min("f1").alias("low"))
+        step = materialize(members.join(lowest, "group").groupBy("f1").agg(F.min("low").alias("root")))
+        found = step if found is None else materialize(
+            found.join(step.select(F.col("f1").alias("root"), F.col("root").alias("next")), "root")
+            .select("f1", F.col("next").alias("root")))
+        if step.where("f1 != root").isEmpty():
+            return found
+        members = materialize(members.join(step, "f1").select(F.col("root").alias("f1"), "group").distinct())
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -139,11 +145,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = materialize(signed.where("n_shingles > 0").groupBy("f1", "f2").agg(
         F.min("doc_id").alias("label"), F.min("row_key").alias("shown"),
         F.first("posts").alias("posts")))
-    families = smallest_reachable(meetings(sets, least)).withColumnRenamed("label", "family")
-    linked = smallest_reachable(compare(keyed, sets, families, words, percent, least))
-    components = (sets.select("f1", "f2", "label")
-                  .join(linked.withColumnRenamed("label", "linked"), ["f1", "f2"], "left")
-                  .select("f1", "f2", F.coalesce("linked", "label").alias("component_id")))
+    families = connected_sets(materialize(meetings(sets, least))).withColumnRenamed("root", "family")
+    linked = connected_sets(materialize(compare(keyed, sets, families, words, percent, least)))
+    labels = sets.select("f1", "f2", "label").join(linked, "f1", "left")
+    smallest = labels.where("root is not null").groupBy("root").agg(F.min("label").alias("smallest"))
+    components = (labels.join(smallest, "root", "left")
+                  .select("f1", "f2", F.when(F.col("root").isNull(), F.col("label"))
+                          .otherwise(F.col("smallest")).alias("component_id")))
     return (signed.drop("posts").join(components, ["f1", "f2"], "left")
             .select("doc_id", "row_key", "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
@@ -157,13 +165,13 @@ def meetings(sets: DataFrame, least: int) -> DataFrame:
     here by frequency, two sets with ``least`` common posts have one among all but
     their last ``least - 1``.
     """
-    posts = sets.select("f1", "f2", F.explode("posts").alias("group"))
+    posts = sets.select("f1", F.explode("posts").alias("group"))
     common = posts.groupBy("group").agg(F.count("*").alias("n")).where("n > 1")
-    first = (posts.join(common, "group").groupBy("f1", "f2")
-             .agg(F.array_sort(F.collect_list(F.struct("n", "group"))).alias("posts"))
-             .where(F.size("posts") >= least)
-             .select("f1", "f2", F.explode(F.slice("posts", F.lit(1), F.size("posts") - (least - 1))).alias("p")))
-    return first.select("f1", "f2", "p.group").join(sets.select("f1", "f2", "label"), ["f1", "f2"])
+    return (posts.join(common, "group").groupBy("f1")
+            .agg(F.array_sort(F.collect_list(F.struct("n", "group"))).alias("posts"))
+            .where(F.size("posts") >= least)
+            .select("f1", F.explode(F.slice("posts", F.lit(1), F.size("posts") - (least - 1))).alias("p"))
+            .select("f1", "p.group"))
 
 
 def compare(keyed: DataFrame, sets: DataFrame, families: DataFrame, words: int, percent: int,
@@ -180,7 +188,7 @@ def compare(keyed: DataFrame, sets: DataFrame, families: DataFrame, words: int,
              .withColumn("own", F.pmod(F.xxhash64("f1"), F.col("blocks")))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
              .where("blocks = 1 or other != own"))
-    tasks = materialize(tasks.join(sets.select("f1", "f2", "shown"), ["f1", "f2"]))
+    tasks = materialize(tasks.join(sets.select("f1", "shown"), "f1"))
     small = max(1, tasks.where("blocks = 1").count() // BLOCK)
     task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(small))).otherwise(
         F.xxhash64("family", F.least("own", "other"), F.greatest("own", "other")))
@@ -189,17 +197,15 @@ def compare(keyed: DataFrame, sets: DataFrame, families: DataFrame, words: int,
         return ((shingles(text, words).tobytes(),) for text in texts)
 
     full = keyed.join(tasks.withColumn("task", task), keyed["row_key"] == F.col("shown"))
-    cut_up = annotate(full, cut, "shingles binary", ["task", "family", "f1", "f2"])
+    cut_up = annotate(full, cut, "shingles binary", ["task", "family", "f1"])
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
-        for _, family in rows.drop_duplicates(["f1", "f2"]).groupby("family", dropna=False):
+        for _, family in rows.drop_duplicates("f1").groupby("family", dropna=False):
             first = connected(similar([np.frombuffer(s, np.uint64) for s in family["shingles"]], percent, least))
             several = np.bincount(first, minlength=len(first))[first] > 1
             root = family["f1"].to_numpy()[first] ^ family["task"].to_numpy()
             found.append(family.assign(group=root)[several])
-        return pd.concat(found)[["f1", "f2", "group"]]
+        return pd.concat(found)[["f1", "group"]]
 
-    links = cut_up.select("row.*", "shingles").groupBy("task").applyInPandas(
-        link, "f1 bigint, f2 bigint, group bigint")
-    return links.join(sets.select("f1", "f2", "label"), ["f1", "f2"])
+    return cut_up.select("row.*", "shingles").groupBy("task").applyInPandas(link, "f1 bigint, group bigint")
