@@ -168,14 +168,16 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                       ["row_key"])
              .select("row.row_key", F.explode(F.arrays_zip("bucket", "context", "place")).alias("a"))
              .select("row_key", "a.*"))
-    # finding the anchors again costs less than storing them all
-    # (the counts are stored so that Spark can split the join where a bucket is hot)
-    several = materialize(found.groupBy("bucket").agg(F.count("*").alias("n"), F.min("context").alias("low"),
-                                           F.max("context").alias("high"))
-               .where("n > 1").select("bucket", (F.col("low") == F.col("high")).alias("alike")))
+    # Finding the anchors again costs less than storing them all.  The counts are
+    # stored, so that Spark can split the joins where a bucket is hot.
+    several = materialize(
+        found.groupBy("bucket")
+        .agg(F.count("*").alias("n"), F.min("context").alias("low"), F.max("context").alias("high"))
+        .where("n > 1").select("bucket", (F.col("low") == F.col("high")).alias("alike")))
     shared = materialize(found.join(several, "bucket"))
-    contexts = materialize(shared.where("not alike").groupBy("bucket", "context")
-                .agg(F.count("*").alias("n"), F.min(F.hash("row_key", "place")).alias("shown")))
+    contexts = materialize(
+        shared.where("not alike").groupBy("bucket", "context")
+        .agg(F.count("*").alias("n"), F.min(F.hash("row_key", "place")).alias("shown")))
     marked = shared.join(contexts, ["bucket", "context"], "left")
     per_text = marked.groupBy("row_key").agg(F.collect_set(F.struct(
         "place", (F.col("alike") | (F.col("n") > 1)).alias("whole"),
