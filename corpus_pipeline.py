@@ -31,7 +31,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """Keeps the document with the smallest id of each group of near duplicates
     (five-word shingles, 80 % alike); of equal rows one stays."""
     first = (near_duplicates.near_duplicates(docs)
-             .where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("row_key").distinct())
+             .where("row_key = component_key").select("row_key").distinct())
     keyed = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
     return keyed.join(first, "row_key").dropDuplicates(["row_key"]).select("row.*")
 

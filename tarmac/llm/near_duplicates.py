@@ -14,7 +14,7 @@ from math import comb
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -26,6 +26,8 @@ COORDINATES = 48
 MISS = 1e-6
 #: Documents that are compared with each other in one go.
 BLOCK = 256
+#: Sets, on average, that every block of a large family is compared with first.
+PIVOTS = 16
 
 RANDOM = np.random.default_rng(7)
 FACTORS = RANDOM.integers(1 << 62, 1 << 63, COORDINATES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -118,14 +120,16 @@ def connected_sets(members: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``row_key``, ``n_shingles`` and ``component_id`` of each document.
+    """``doc_id``, ``row_key``, ``n_shingles``, ``component_id`` and ``component_key``
+    of each document.
 
     Two documents are linked if their sets of ``words``-word shingles (A to Z in
     lower case) have an intersection of ``percent`` % of their union or more;
     ``component_id`` is the smallest doc_id of all that links connect.  Texts
     without words are linked with nothing.  Null ids count only where a
     component has no other.  ``row_key`` (``xxhash64`` of doc_id and text) tells
-    apart rows that share an id; equal rows are alike.
+    apart rows that share an id, and ``component_key`` is that of the component's
+    first row; equal rows are alike.
     """
     least = agreements(percent / 100)
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
@@ -142,20 +146,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     signed = materialize(annotate(keyed, sign, "n_shingles bigint, f1 bigint, f2 bigint, posts array<bigint>",
                                   ["doc_id", "row_key"]).select("row.*", "n_shingles", "f1", "f2", "posts"))
+    first_row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
     sets = materialize(signed.where("n_shingles > 0").groupBy("f1", "f2").agg(
-        F.min("doc_id").alias("label"), F.min("row_key").alias("shown"),
-        F.first("posts").alias("posts")))
+        F.min(first_row).alias("label"), F.first("posts").alias("posts")))
     families = connected_sets(materialize(meetings(sets, least))).withColumnRenamed("root", "family")
-    linked = connected_sets(materialize(compare(keyed, sets, families, words, percent, least)))
+    linked = compare(keyed, sets, families, words, percent, least)
     labels = sets.select("f1", "f2", "label").join(linked, "f1", "left")
     smallest = labels.where("root is not null").groupBy("root").agg(F.min("label").alias("smallest"))
     components = (labels.join(smallest, "root", "left")
-                  .select("f1", "f2", F.when(F.col("root").isNull(), F.col("label"))
-                          .otherwise(F.col("smallest")).alias("component_id")))
+                  .select("f1", "f2", F.coalesce("smallest", "label").alias("first")))
     return (signed.drop("posts").join(components, ["f1", "f2"], "left")
-            .select("doc_id", "row_key", "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-                    .alias("component_id")))
+            .withColumn("first", F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(first_row))
+            .select("doc_id", "row_key", "n_shingles", F.col("first.doc_id").alias("component_id"),
+                    F.col("first.row_key").alias("component_key")))
 
 
 def meetings(sets: DataFrame, least: int) -> DataFrame:
@@ -176,36 +179,69 @@ def meetings(sets: DataFrame, least: int) -> DataFrame:
 
 def compare(keyed: DataFrame, sets: DataFrame, families: DataFrame, words: int, percent: int,
             least: int) -> DataFrame:
-    """Links within families, as groups of sets that are connected.
+    """``root`` of each set (``f1``) that is linked with another: one for each component.
 
-    Small families are compared many at a time.  A large one is dealt to blocks by
-    hash and every two of its blocks meet in a task of their own, so that no task
-    holds more than two; what comes out is a component for each set, not pairs.
+    Small families are compared whole, many at a time.  A large one is dealt to
+    blocks by hash.  Each block is compared within itself and with a few pivots of
+    the family, which connects most near copies of one text in linear time.  Two
+    sets that are still apart cannot both be in the family's largest component, so
+    what is left is to compare the sets outside of it with every block.
     """
     sizes = families.groupBy(F.col("family").alias("counted")).agg(F.count("*").alias("n"))
-    tasks = (families.join(sizes, F.col("family").eqNullSafe(F.col("counted"))).drop("counted")
-             .where("n > 1").withColumn("blocks", F.ceil(F.col("n") / BLOCK))
-             .withColumn("own", F.pmod(F.xxhash64("f1"), F.col("blocks")))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-             .where("blocks = 1 or other != own"))
-    tasks = materialize(tasks.join(sets.select("f1", "shown"), "f1"))
-    small = max(1, tasks.where("blocks = 1").count() // BLOCK)
+    members = materialize(
+        families.join(sizes, F.col("family") == F.col("counted")).drop("counted").where("n > 1")
+        .join(sets.select("f1", F.col("label.row_key").alias("shown")), "f1")
+        .withColumn("blocks", F.ceil(F.col("n") / BLOCK))
+        .withColumn("own", F.pmod(F.xxhash64("f1"), F.col("blocks"))))
+    small = max(1, members.where("blocks = 1").count() // BLOCK)
+    pivot = F.pmod(F.xxhash64("f1", F.lit("pivot")), F.col("n")) < PIVOTS
+    block = F.explode(F.when((F.col("blocks") > 1) & pivot, every("blocks")).otherwise(F.array("own")))
     task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(small))).otherwise(
-        F.xxhash64("family", F.least("own", "other"), F.greatest("own", "other")))
-
+        F.xxhash64("family", "block"))
+    links = materialize(link(keyed, members.withColumn("block", block).withColumn("task", task),
+                             words, percent, least))
+    linked = connected_sets(links)
+
+    large = (members.where("blocks > 1").join(linked, "f1", "left")
+             .withColumn("root", F.coalesce("root", "f1")))
+    largest = (large.groupBy("family", "root").agg(F.count("*").alias("inside"))
+               .groupBy("family").agg(F.max(F.struct("inside", "root")).alias("largest"),
+                                      F.sum("inside").alias("all"))
+               .where("all > largest.inside")
+               .select("family", F.col("largest.root").alias("main"),
+                       F.ceil((F.col("all") - F.col("largest.inside")) / BLOCK).alias("outer")))
+    outside = F.pmod(F.xxhash64("f1", F.lit("outside")), F.col("outer"))
+    meet = F.concat(
+        F.transform(every("outer"), lambda o: F.struct(o.alias("outside"), F.col("own").alias("block"))),
+        F.when(F.col("root") != F.col("main"), F.transform(
+            every("blocks"), lambda b: F.struct(outside.alias("outside"), b.alias("block"))))
+        .otherwise(F.array()))
+    rest = materialize(large.join(largest, "family").withColumn("meet", F.explode(meet))
+                       .select("f1", "family", "shown", F.xxhash64("family", "meet").alias("task")))
+    if rest.isEmpty():
+        return linked
+    return connected_sets(materialize(links.union(link(keyed, rest, words, percent, least))))
+
+
+def every(count: str) -> Column:
+    return F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1)
+
+
+def link(keyed: DataFrame, tasks: DataFrame, words: int, percent: int, least: int) -> DataFrame:
+    """Links between sets of one family that share a task, as connected groups."""
     def cut(texts: Iterable[bytes]) -> Iterator[tuple]:
         return ((shingles(text, words).tobytes(),) for text in texts)
 
-    full = keyed.join(tasks.withColumn("task", task), keyed["row_key"] == F.col("shown"))
+    full = keyed.join(tasks, keyed["row_key"] == F.col("shown"))
     cut_up = annotate(full, cut, "shingles binary", ["task", "family", "f1"])
 
-    def link(rows: pd.DataFrame) -> pd.DataFrame:
+    def groups(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
-        for _, family in rows.drop_duplicates("f1").groupby("family", dropna=False):
+        for _, family in rows.drop_duplicates("f1").groupby("family"):
             first = connected(similar([np.frombuffer(s, np.uint64) for s in family["shingles"]], percent, least))
             several = np.bincount(first, minlength=len(first))[first] > 1
             root = family["f1"].to_numpy()[first] ^ family["task"].to_numpy()
             found.append(family.assign(group=root)[several])
         return pd.concat(found)[["f1", "group"]]
 
-    return cut_up.select("row.*", "shingles").groupBy("task").applyInPandas(link, "f1 bigint, group bigint")
+    return cut_up.select("row.*", "shingles").groupBy("task").applyInPandas(groups, "f1 bigint, group bigint")

@@ -63,7 +63,7 @@ def components(texts, words, percent):
 @pytest.mark.parametrize("words, percent", [(3, 85), (5, 80)])
 def test_near_duplicates_match_brute_force(spark, words, percent):
     texts = odd_texts()
-    got = near_duplicates.near_duplicates(documents(spark, texts), words, percent).drop("row_key")
+    got = near_duplicates.near_duplicates(documents(spark, texts), words, percent).drop("row_key", "component_key")
     assert sorted(map(tuple, got.collect())) == components(texts, words, percent)
 
 
@@ -74,6 +74,17 @@ def test_large_family_is_compared_in_blocks(spark):
     assert {r["component_id"] for r in got.collect()} == {0}
 
 
+def test_blocks_of_a_large_family_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    monkeypatch.setattr(near_duplicates, "PIVOTS", 1)
+    chain = prose(1, 400, 10_000).split()
+    texts = [" ".join(chain[6 * i:6 * i + 100]) for i in range(40)] + [prose(2, 100) + f" {i}" for i in range(20)]
+    texts += [" ".join(chain[6 * i:6 * i + 50] + prose(3, 50).split()) for i in range(20)]
+    random.Random(0).shuffle(texts)
+    got = near_duplicates.near_duplicates(documents(spark, texts), 3, 85).drop("row_key", "component_key")
+    assert sorted(map(tuple, got.collect())) == components(texts, 3, 85)
+
+
 def test_repeats_match_brute_force(spark):
     texts = odd_texts()
     data = [(t or "").encode() for t in texts]
@@ -271,5 +282,7 @@ def test_one_of_each_group_stays(spark, sf0001):
     docs = documents(spark, odd_texts())
     kept = {r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, sf0001).collect()}
     assert kept == {i for i, _, component in components(odd_texts(), 5, 80) if i == component}
+    same_id = documents(spark, [odd_texts()[6] + end for end in ("", " a", " b")]).withColumn("doc_id", F.lit(1))
+    assert corpus_pipeline.keep_one_of_each(spark, same_id, sf0001).count() == 1
     twice = corpus_pipeline.keep_one_of_each(spark, docs.union(docs), sf0001)
     assert twice.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty()
