@@ -14,7 +14,7 @@ from math import comb
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -24,8 +24,8 @@ from tarmac.session import materialize
 COORDINATES = 48
 #: Chance at which a pair just similar enough may agree in too few coordinates.
 MISS = 1e-6
-#: Documents that are compared with each other in one go.
-BLOCK = 256
+#: Sets, and shingles in them, that a block of documents to compare has at most on average.
+BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 21
 
 RANDOM = np.random.default_rng(7)
 FACTORS = RANDOM.integers(1 << 62, 1 << 63, COORDINATES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -99,22 +99,26 @@ def similar(sets: list[np.ndarray], percent: int, least: int) -> np.ndarray:
 
 
 def connected_sets(members: DataFrame) -> DataFrame:
-    """``root`` of each set (``f1``) in some ``group``: one set for all that it can
-    reach from group to group.
+    """``root`` of each set (``f1``) that shares a ``group``: one set for all that
+    it can reach from group to group.
 
-    Each round merges a set into the lowest one that it shares a group with, so the
-    table shrinks from round to round, and fastest where many sets hang together.
+    Each round merges a set into the lowest one that it shares a group with.  Sets
+    that share none any more are done, so the rounds soon have little to read.
     """
-    found = None
+    steps = []
     while True:
-        lowest = members.groupBy("group").agg(F.min("f1").alias("low"))
-        step = materialize(members.join(lowest, "group").groupBy("f1").agg(F.min("low").alias("root")))
-        found = step if found is None else materialize(
-            found.join(step.select(F.col("f1").alias("root"), F.col("root").alias("next")), "root")
-            .select("f1", F.col("next").alias("root")))
-        if step.where("f1 != root").isEmpty():
-            return found
+        shared = (members.groupBy("group").agg(F.min("f1").alias("low"), F.max("f1").alias("high"))
+                  .where("low < high").drop("high"))
+        step = materialize(members.join(shared, "group").groupBy("f1").agg(F.min("low").alias("root")))
+        steps.append(step)
+        if step.isEmpty():
+            break
         members = materialize(members.join(step, "f1").select(F.col("root").alias("f1"), "group").distinct())
+    found = steps.pop()
+    while steps:
+        after = found.select(F.col("f1").alias("root"), F.col("root").alias("next"))
+        found = steps.pop().join(after, "root", "left").select("f1", F.coalesce("next", "root").alias("root"))
+    return materialize(found)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -146,7 +150,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                                   ["doc_id", "row_key"]).select("row.*", "n_shingles", "f1", "f2", "posts"))
     first_row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
     sets = materialize(signed.where("n_shingles > 0").groupBy("f1", "f2").agg(
-        F.min(first_row).alias("label"), F.first("posts").alias("posts")))
+        F.min(first_row).alias("label"), F.first("n_shingles").alias("n_shingles"), F.first("posts").alias("posts")))
     families = connected_sets(materialize(meetings(sets, least))).withColumnRenamed("root", "family")
     linked = connected_sets(materialize(compare(keyed, sets, families, words, percent, least)))
     labels = sets.select("f1", "f2", "label").join(linked, "f1", "left")
@@ -183,14 +187,17 @@ def compare(keyed: DataFrame, sets: DataFrame, families: DataFrame, words: int,
     hash and every two of its blocks meet in a task of their own, so that no task
     holds more than two; what comes out is a component for each set, not pairs.
     """
-    sizes = families.groupBy(F.col("family").alias("counted")).agg(F.count("*").alias("n"))
-    tasks = (families.join(sizes, F.col("family").eqNullSafe(F.col("counted"))).drop("counted")
-             .where("n > 1").withColumn("blocks", F.ceil(F.col("n") / BLOCK))
-             .withColumn("own", F.pmod(F.xxhash64("f1"), F.col("blocks")))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-             .where("blocks = 1 or other != own"))
-    tasks = materialize(tasks.join(sets.select("f1", F.col("label.row_key").alias("shown")), "f1"))
-    small = max(1, tasks.where("blocks = 1").count() // BLOCK)
+    def blocks(n_sets: Column, n_shingles: Column) -> Column:
+        return F.greatest(F.ceil(n_sets / BLOCK_SETS), F.ceil(n_shingles / BLOCK_SHINGLES))
+
+    known = families.join(sets.select("f1", "n_shingles", F.col("label.row_key").alias("shown")), "f1")
+    sizes = (known.groupBy(F.col("family").alias("counted"))
+             .agg(blocks(F.count("*"), F.sum("n_shingles")).alias("blocks")))
+    tasks = materialize(known.join(sizes, F.col("family") == F.col("counted")).drop("counted")
+                        .withColumn("own", F.pmod(F.xxhash64("f1"), F.col("blocks")))
+                        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+                        .where("blocks = 1 or other != own"))
+    small = tasks.where("blocks = 1").agg(blocks(F.count("*"), F.sum("n_shingles"))).first()[0] or 1
     task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(small))).otherwise(
         F.xxhash64("family", F.least("own", "other"), F.greatest("own", "other")))
 

@@ -75,7 +75,7 @@ def test_large_family_is_compared_in_blocks(spark):
 
 
 def test_blocks_of_a_large_family_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 4)
     chain = prose(1, 400, 10_000).split()
     texts = [" ".join(chain[6 * i:6 * i + 100]) for i in range(40)] + [prose(2, 100) + f" {i}" for i in range(20)]
     texts += [" ".join(chain[6 * i:6 * i + 50] + prose(3, 50).split()) for i in range(20)]
