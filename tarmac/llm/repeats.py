@@ -28,8 +28,9 @@ LENGTH, GRAM = 200, 64
 #: Places that an anchor can have in its window, less one.
 REACH = LENGTH - GRAM
 #: Bytes that are hashed in one go, so that they stay in the processor's cache;
-#: bits of a position within them; bytes that one task refines.
-CHUNK, POSITION_BITS, TASK_BYTES = 1 << 17, 30, 4_000_000
+#: bits of a position within them; bytes that one task refines, and that may meet
+#: there around one string.
+CHUNK, POSITION_BITS, TASK_BYTES, CORE_BYTES = 1 << 17, 30, 4_000_000, 1_000_000
 
 RANDOM = np.random.default_rng(11)
 BYTES = RANDOM.integers(1, 1 << 63, 256, np.uint64)
@@ -203,7 +204,8 @@ def refine_open(texts: DataFrame) -> DataFrame:
 
     The windows of an anchor are dealt by the longest string that half of them have
     in common, so that a phrase in many documents brings together only those that
-    also go on alike.
+    also go on alike.  Where even that string is in too many places for one task,
+    the windows around it are counted by their hashes instead.
     """
     def parts(texts: Iterable[bytes]) -> Iterator[tuple]:
         for text in texts:
@@ -225,6 +227,8 @@ def refine_open(texts: DataFrame) -> DataFrame:
     rows = materialize(annotate(marked, parts, "part array<struct<core:bigint,start:bigint,data:binary>>", ["row_key"])
                        .select("row.row_key", F.explode("part").alias("p")).select("row_key", "p.*"))
     size = rows.agg(F.sum(F.octet_length("data"))).first()[0] or 0
+    common = F.broadcast(materialize(rows.groupBy("core").agg(F.sum(F.octet_length("data")).alias("size"))
+                                     .where(F.col("size") > CORE_BYTES).select("core")))
 
     def refine(rows: pd.DataFrame) -> pd.DataFrame:
         data = np.frombuffer(b"".join(rows["data"]), np.uint8)
@@ -237,8 +241,23 @@ def refine_open(texts: DataFrame) -> DataFrame:
         last = np.append(run[1:], len(at))[:len(run)] - 1
         own = owner[at[run]]
         shift = rows["start"].to_numpy()[own] - begin[own]
-        return pd.DataFrame({"row_key": rows["row_key"].to_numpy()[own],
-                             "starts": list(np.stack([at[run] + shift, at[last] + shift], 1))})
-
-    return (rows.groupBy(F.pmod("core", F.lit(size // TASK_BYTES + 1)).alias("task"))
-            .applyInPandas(refine, "row_key bigint, starts array<bigint>"))
+        starts = list(np.stack([at[run] + shift, at[last] + shift], 1))
+        return pd.DataFrame({"row_key": rows["row_key"].to_numpy()[own], "starts": pd.Series(starts, dtype=object)})
+
+    gathered = (rows.join(common, "core", "left_anti")
+                .groupBy(F.pmod("core", F.lit(size // TASK_BYTES + 1)).alias("task"))
+                .applyInPandas(refine, "row_key bigint, starts array<bigint>"))
+    return gathered.union(counted_starts(rows.join(common, "core", "left_semi")))
+
+
+def counted_starts(rows: DataFrame) -> DataFrame:
+    """Repeated starts in the stretches ``data``, by a 128-bit hash of each window."""
+    def window(i):
+        return F.struct((F.col("start") + i).alias("at"),
+                        F.unhex(F.md5(F.substring("data", i + 1, F.lit(LENGTH)))).alias("digest"))
+
+    each = F.transform(F.sequence(F.lit(0), F.octet_length("data") - LENGTH), window)
+    windows = rows.select("row_key", F.explode(each).alias("w")).select("row_key", "w.*")
+    # Stored, so that Spark can split the join where a window is hot.
+    several = materialize(windows.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest"))
+    return windows.join(several, "digest").select("row_key", F.array("at", "at").alias("starts"))

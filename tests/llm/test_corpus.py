@@ -84,8 +84,16 @@ def test_blocks_of_a_large_family_lose_no_link(spark, monkeypatch):
     assert sorted(map(tuple, got.collect())) == components(texts, 3, 85)
 
 
-def test_repeats_match_brute_force(spark):
-    texts = odd_texts()
+def phrase_in_many_places():
+    """A phrase too short to be a repeat, which goes on alike in some places only."""
+    phrase, after = prose(40)[:190], [prose(50 + i)[:100] for i in range(5)]
+    return [prose(100 + i) + phrase + after[i % 5][:i] + prose(200 + i) for i in range(100)]
+
+
+@pytest.mark.parametrize("core_bytes", [repeats.CORE_BYTES, 1000, 0])
+def test_repeats_match_brute_force(spark, monkeypatch, core_bytes):
+    monkeypatch.setattr(repeats, "CORE_BYTES", core_bytes)
+    texts = odd_texts() + phrase_in_many_places()
     data = [(t or "").encode() for t in texts]
     times = Counter(d[i:i + 200] for d in data for i in range(len(d) - 199))
     expected = []
@@ -101,6 +109,19 @@ def test_repeats_match_brute_force(spark):
     assert sorted(map(tuple, repeats.remove_repeats(documents(spark, texts)).collect())) == expected
 
 
+def test_no_task_gathers_all_places_of_a_phrase(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CORE_BYTES", 1000)
+    monkeypatch.setattr(repeats, "TASK_BYTES", 1000)
+
+    def bounded(data, whole, find=repeats.repeated_starts):
+        assert len(data) < 10_000
+        return find(data, whole)
+
+    monkeypatch.setattr(repeats, "repeated_starts", bounded)
+    texts = phrase_in_many_places()
+    assert sum(r.n_removed > 0 for r in repeats.remove_repeats(documents(spark, texts)).collect()) > 10
+
+
 # --- benchmark passages ---------------------------------------------------------
 
 def test_index_finds_every_phrase():
