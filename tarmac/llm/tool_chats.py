@@ -58,18 +58,19 @@ def fault(arguments: object, schema: dict | None) -> str | None:
 
 def link_tool_calls(messages: DataFrame, calls: DataFrame, results: DataFrame,
                     tools: dict[str, dict]) -> DataFrame:
-    """One JSON line for each message, call and result.
+    """One JSON line for each message, call and result; no row is left out.
 
     messages: conv_id, turn, role, text; calls: conv_id, turn, call_id, tool,
     arguments (JSON text); results: conv_id, call_id, output; ``tools`` has the
     argument schema of each tool.  Returns conv_id, turn, level, part, call_id,
     status and line; within a conversation the lines go by turn, level, part and
     call_id.  ``status`` of a call and its result is ok, unanswered, cyclic,
-    unmatched (a result without call, at turn null) or what is wrong with the
-    arguments.  Of several calls or results with one identifier the smallest by
-    turn, then value, counts.  Calls without conversation or identifier are
-    matched with nothing.  No conversation is gathered in one place, so one can
-    be as long as the table.
+    unmatched (a result without call) or what is wrong with the arguments.  Of
+    several calls or results with one identifier the smallest by turn, then value,
+    are linked, and the others are duplicate.  Those without conversation or
+    identifier are unidentified.  Neither of these has a level, and results that are
+    linked to no call have no turn.  No conversation is gathered in one place, so
+    one can be as long as the table.
     """
     @F.pandas_udf("arguments string, fault string, uses array<string>")
     def read(chunks: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -84,11 +85,22 @@ def link_tool_calls(messages: DataFrame, calls: DataFrame, results: DataFrame,
             yield pd.DataFrame(rows, columns=["arguments", "fault", "uses"])
 
     key = ["conv_id", "call_id"]
-    first_call = (calls.groupBy(*key).agg(F.min(F.struct("turn", "tool", "arguments")).alias("c"))
-                  .select(*key, "c.turn", "c.tool", read("c.tool", "c.arguments").alias("a"))
-                  .select(*key, "turn", "tool", "a.*"))
+    identified = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    # Stored, so that a row keeps its number.
+    calls, results = (materialize(t.withColumn("row_number", F.monotonically_increasing_id()))
+                      for t in (calls.select(*key, "turn", "tool", "arguments"), results.select(*key, "output")))
+    first_call = (calls.where(identified).groupBy(*key)
+                  .agg(F.min(F.struct("turn", "tool", "arguments", "row_number")).alias("c"))
+                  .select(*key, "c.turn", "c.tool", "c.row_number", read("c.tool", "c.arguments").alias("a"))
+                  .select(*key, "turn", "tool", "row_number", "a.*"))
     first_call = materialize(first_call)
-    first_result = results.groupBy(*key).agg(F.min("output").alias("output"), F.max(F.lit(True)).alias("answered"))
+    first_result = materialize(
+        results.where(identified).groupBy(*key)
+        .agg(F.min(F.struct(F.col("output").isNull().alias("none"), "output", "row_number")).alias("r"))
+        .select(*key, "r.output", F.col("r.row_number").alias("result_number"), F.lit(True).alias("answered")))
+    other_calls = calls.join(first_call.select("row_number"), "row_number", "left_anti")
+    other_results = results.join(first_result.select(F.col("result_number").alias("row_number")),
+                                 "row_number", "left_anti")
     linked = (first_call.withColumn("called", F.lit(True)).join(levels(first_call), key, "left")
               .join(first_result, key, "full"))
     status = (F.when(F.col("called").isNull(), "unmatched").when(F.col("fault").isNotNull(), F.col("fault"))
@@ -116,7 +128,12 @@ def link_tool_calls(messages: DataFrame, calls: DataFrame, results: DataFrame,
         "conv_id", "turn", "level", F.lit(1), "call_id", "status", F.lit("call"), none, "tool", "arguments")
     answered = linked.where("answered").select(
         "conv_id", "turn", "level", F.lit(2), "call_id", "status", F.lit("result"), "output", none, none)
-    return (said.union(called).union(answered)
+    left_over = F.when(identified, "duplicate").otherwise("unidentified")
+    called_too = other_calls.select("conv_id", "turn", F.lit(None), F.lit(1), "call_id", left_over, F.lit("call"), none,
+                                    "tool", read("tool", "arguments")["arguments"])
+    answered_too = other_results.select("conv_id", F.lit(None), F.lit(None), F.lit(2), "call_id", left_over,
+                                        F.lit("result"), "output", none, none)
+    return (said.union(called).union(answered).union(called_too).union(answered_too)
             .select("conv_id", "turn", "level", "part", "call_id", "status",
                     write("role", "text", "call_id", "tool", "arguments").alias("line")))
 

@@ -277,6 +277,22 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert line == '{"arguments":{"x":1},"call_id":"a","role":"call","tool":"add"}' == tool_chats.canonical(json.loads(line))
 
 
+def test_no_call_or_result_is_lost(spark):
+    # Made up for the test: repeated and missing identifiers.
+    messages = spark.createDataFrame([(1, 0, "user", "hi")], "conv_id int, turn int, role string, text string")
+    calls = spark.createDataFrame([
+        (1, 1, "a", "add", "{}"), (1, 1, "a", "add", "{}"), (1, 2, "a", "add", '{"x": 1}'), (1, 3, None, "add", "{"),
+        (1, 3, None, "add", "{}"), (None, 1, "a", "add", "{}"), (None, 1, "a", "add", "{}")],
+        "conv_id int, turn int, call_id string, tool string, arguments string")
+    results = spark.createDataFrame([(1, "a", "2"), (1, "a", "2"), (1, "a", None), (1, None, "3"), (None, "a", "4"),
+                                     (None, "a", "4")], "conv_id int, call_id string, output string")
+    rows = tool_chats.link_tool_calls(messages, calls, results, {"add": {}}).collect()
+    assert Counter((r.part, r.status) for r in rows) == {
+        (0, "ok"): 1, (1, "ok"): 1, (1, "duplicate"): 2, (1, "unidentified"): 4,
+        (2, "ok"): 1, (2, "duplicate"): 2, (2, "unidentified"): 3}
+    assert [json.loads(r.line)["content"] for r in rows if (r.part, r.status) == (2, "ok")] == ["2"]
+
+
 # --- pipeline and empty tables ----------------------------------------------------
 
 @pytest.mark.parametrize("texts", [[], odd_texts()])
