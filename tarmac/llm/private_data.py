@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -102,12 +103,55 @@ def features(text: str, span: Span) -> list[float]:
             sum(map(str.isdigit, before + after))]
 
 
+def disguises(kind: str, found: str) -> list[str]:
+    """Other ways of writing a clear case, which the strict patterns miss."""
+    if kind == "email":
+        name, host = found.split("@")
+        return [f"{name} (at) {host}", f"{name}[at]{host}", f"{name} (at) {host.replace('.', ' (dot) ')}"]
+    if kind == "ip":
+        return [found.replace(".", " . ")]
+    groups = re.findall(r"[0-9]+", found)
+    if kind == "card":
+        digits = "".join(groups)
+        return [mark.join(digits[i:i + 4] for i in range(0, len(digits), 4)) for mark in "./"]
+    copies = {found[1:], *(mark.join(groups) for mark in " .-/")}
+    if len(groups) > 2 and len(groups[0]) <= 3:   # without the country's code
+        copies |= {found[1 + len(groups[0]):].lstrip(" .-"), *(mark.join(groups[1:]) for mark in " .-/")}
+    return sorted(copies)
+
+
+def form(text: str, span: Span) -> int:
+    """A hash of how a span is written, whatever its digits and names are.  A number
+    without marks between its digits has another form after a word such as "call"."""
+    kind, start, end = span
+    found = text[start:end]
+    if kind in ("email", "ip"):
+        return crc32(f"{kind} {'@' in found} {' ' in found and kind == 'ip'}".encode())
+    hinted = found.isdigit() and HINTS.search(text[max(0, start - CONTEXT):start]) is not None
+    return crc32(f"{kind} {DIGIT.sub('0', found)} {hinted}".encode())
+
+
+def disguised_copies(text: str, span: Span) -> Iterator[tuple[str, Span]]:
+    """Candidates that a clear case would give if it were written otherwise, each
+    with the text around it.  Digits alone need a word before them that tells."""
+    kind, start, end = span
+    before, after = text[max(0, start - 2 * CONTEXT):start], text[end:end + 2 * CONTEXT]
+    for copy in disguises(kind, text[start:end]):
+        if copy.isdigit() and not HINTS.search(before[-CONTEXT:]):
+            continue
+        changed, stop = before + copy + after, len(before) + len(copy)
+        for k, s, e in candidates(changed):
+            if k == kind and 2 * (min(e, stop) - max(s, len(before))) > e - s:
+                yield changed, (k, s, e)
+
+
 def train(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> BoostedTrees | None:
     """Trees fitted to the candidates of a bounded sample of documents.
 
     A candidate counts as personal data if a clear case of its kind covers most
-    of it.  None
-    if the sample lacks candidates of either sort.
+    of it.  So do copies of the clear cases that are written in ways the patterns
+    miss; other candidates written like these may be either and are left out.
+    None if the sample lacks candidates of either sort.
     """
     sample = bounded_sample(docs.select("text"), training_documents)
 
@@ -119,11 +163,18 @@ def train(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> Boos
             for kind, start, end in (found := candidates(text)):
                 covered = max((min(end, e) - max(start, s) for k, s, e in clear if k == kind), default=0)
                 rows.append(float(2 * covered > end - start))
-            yield [features(text, s) for s in found], rows
+            copies = [c for span in clear for c in disguised_copies(text, span)]
+            found = [(text, span) for span in found] + copies
+            yield [features(*f) for f in found], rows + [1.0] * len(copies), [form(*f) for f in found], len(copies)
 
-    rows = annotate(sample, judge, "x array<array<double>>, y array<double>", []).select("x", "y").collect()
+    rows = annotate(sample, judge, "x array<array<double>>, y array<double>, form array<bigint>, copies int",
+                    []).drop("row").collect()
     x = np.array([v for r in rows for v in r["x"]], float)
     y = np.array([v for r in rows for v in r["y"]], float)
+    forms = np.array([v for r in rows for v in r["form"]], np.int64)
+    disguised = {v for r in rows if r["copies"] for v in r["form"][-r["copies"]:]}
+    known = (y > 0) | ~np.isin(forms, list(disguised))
+    x, y = x[known], y[known]
     return BoostedTrees(x, y) if 0 < y.sum() < len(y) else None
 
 

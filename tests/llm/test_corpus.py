@@ -191,11 +191,24 @@ def test_trees_add_spans_that_look_alike(spark):
     trees = private_data.train(docs)
     got = {r.row.doc_id: r for r in private_data.find_private_data(docs, trees).collect()}
     assert all(got[i].n_phone == 1 and got[i].spans.startswith("phone") for i in range(400))
+    assert got[400].n_phone == 0 and got[400].spans == "phone:5:21"
+    assert all(got[i].spans.count("phone") == 1 for i in range(400))
     assert got[401].spans == got[402].spans == "" and got[402].base_sha256 == hashlib.sha256(b"").hexdigest()
     everything = private_data.find_private_data(docs, trees, threshold=0.0).collect()
     assert sum(len(r.spans) for r in everything) > sum(len(r.spans) for r in got.values())
 
 
+def test_trees_find_disguised_data_however_common(spark):
+    draw = random.Random(1)
+    number = lambda n: "".join(draw.choice("123456789") for _ in range(n))
+    clear = [f"{prose(i, 9)} +1 ({number(3)}) 555-{number(4)} or jo{number(2)}@mail{number(1)}.example.com, no {number(16)}" for i in range(200)]
+    hidden = [f"{prose(i, 9)} ({number(3)}) 555-{number(4)} or jo{number(2)} (at) mail{number(1)}.example.com, no {number(16)}" for i in range(600)]
+    docs = documents(spark, clear + hidden)
+    rows = private_data.find_private_data(docs, private_data.train(docs)).collect()
+    found = [re.findall("email|phone", r.spans) for r in rows if r.row.doc_id >= 200]
+    assert all(sorted(f) == ["email", "phone"] for f in found)
+
+
 def test_secrets_and_redaction(spark):
     key = "AKIA" + "Z9" * 8
     texts = [f'x password: "abc123def456" {key} {"0a" * 10}', "the key is q7Zt0PxW3mVb9LrKs2Yd, keep it private",
