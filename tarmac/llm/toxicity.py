@@ -20,10 +20,13 @@ from tarmac.llm.documents import FOLDED, annotate, bounded_sample
 BUCKETS = 1 << 22
 #: Bytes of the beginnings of longer words that are terms too.
 STEMS = (5, 6, 7, 8)
-#: Labelled documents the model is fitted to, at most; and terms it has weights for.
+#: Labelled documents the model is fitted to, at most; and terms it has weights for
+#: because of what they say alone, and as many again because of what they say in pairs.
 TRAINING_DOCUMENTS, TERMS = 10_000, 1024
 #: Standard errors by which a term's share among toxic documents has to differ.
 MIN_SIGNAL = 4.0
+#: Terms and documents whose pairs are counted at once.
+BLOCK = 256
 FACTORS, STEPS, RATE, DECAY = 4, 250, 0.05, 2e-4
 
 
@@ -50,6 +53,41 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.linear[at].sum() + pairs, -30, 30))))
 
 
+def paired_terms(documents: list[np.ndarray], terms: np.ndarray, df: np.ndarray, df1: np.ndarray,
+                 toxic: np.ndarray) -> np.ndarray:
+    """Terms of pairs that say more than either term alone, the most telling first.
+
+    A pair counts by the logarithm of how much less likely the labels of its documents
+    are at the share of toxic ones that each of its terms has.  The more terms there
+    are, the more pairs would stand out by chance, so the more it takes.
+    """
+    share = (df1 + toxic.mean()) / (df + 1)
+    least = MIN_SIGNAL ** 2 / 2 + np.log(max(len(terms), 1))
+    # No pair of a term can say more than one with all its toxic or all its clean documents.
+    able = np.flatnonzero(np.maximum(-df1 * np.log(share), -(df - df1) * np.log1p(-share)) >= least)
+    share, column = share[able].astype(np.float32), np.full(BUCKETS, -1, np.int32)
+    column[terms[able]] = np.arange(len(able))
+    columns = [c[c >= 0] for c in (column[d] for d in documents)]
+    most = np.zeros(len(able))
+    for first in range(0, len(able), BLOCK):
+        joint = np.zeros((2, len(able[first:first + BLOCK]), len(able)), np.float32)
+        for start in range(0, len(toxic), BLOCK):
+            x = np.zeros((len(toxic[start:start + BLOCK]), len(able)), np.float32)
+            for i, own in enumerate(columns[start:start + BLOCK]):
+                x[i, own] = 1
+            for label in (0, 1):
+                own = x[toxic[start:start + BLOCK] == label]
+                joint[label] += own[:, first:first + BLOCK].T @ own
+        clean, bad = joint
+        both = np.maximum(clean + bad, 1)
+        entropy = bad * np.log(np.maximum(bad, 1) / both) + clean * np.log(np.maximum(clean, 1) / both)
+        against = [entropy - bad * np.log(q) - clean * np.log1p(-q)
+                   for q in (share[first:first + BLOCK, None], share)]
+        most[first:first + BLOCK] = np.minimum(*against).max(1)
+    order = np.argsort(-most, kind="stable")
+    return able[order[most[order] >= least]]
+
+
 def fit(documents: list[np.ndarray], toxic: np.ndarray, seed: int = 0) -> FactorizationMachine:
     """Fit to documents given as hashed terms, by Adam on the logistic loss."""
     n1, n = float(toxic.sum()), len(toxic)
@@ -61,6 +99,9 @@ def fit(documents: list[np.ndarray], toxic: np.ndarray, seed: int = 0) -> Factor
     signal = (df1 / max(n1, 1) - (df - df1) / n0) / np.sqrt(share * (1 - share) * (1 / max(n1, 1) + 1 / n0))
     chosen = np.argsort(-np.abs(signal), kind="stable")[:TERMS]
     chosen = chosen[(np.abs(signal[chosen]) >= MIN_SIGNAL) & (df[chosen] >= 3)]
+    del every, label, inverse
+    paired = paired_terms(documents, terms, df, df1, toxic) if 0 < n1 < n else chosen[:0]
+    chosen = np.concatenate([chosen, paired[~np.isin(paired, chosen)][:TERMS]])
     row = {int(terms[t]): i for i, t in enumerate(chosen)}
     x = np.zeros((n, len(row)), np.float32)
     for i, d in enumerate(documents):

@@ -236,6 +236,15 @@ def test_toxicity_learns_a_pair_that_is_harmless_apart():
     assert np.dot(model.factors[model.terms[1]], model.factors[model.terms[2]]) > 0
 
 
+def test_toxicity_learns_words_that_are_equally_common_in_both():
+    texts = [b"group insult", b"other praise", b"group praise", b"other insult"]
+    toxic = np.array([1.0, 1.0, 0.0, 0.0] * 100)
+    noise = [prose(i, 20).encode() for i in range(400)]
+    model = toxicity.fit([np.array(sorted(toxicity.hashed_terms(texts[i % 4] + b" " + noise[i])), np.int32)
+                          for i in range(400)], toxic)
+    assert [model.score(t) > 0.5 for t in texts] == [True, True, False, False]
+
+
 def test_quality_agrees_with_labels(spark, sf01):
     judged = jobs.document_quality(spark, sf01).where("not base_failed").join(read_documents(spark, sf01, "labels"), "doc_id")
     wrong = judged.where("kept != (quality = 1)").count()
