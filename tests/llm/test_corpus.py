@@ -24,6 +24,11 @@ from tarmac.llm.fm_index import FMIndex
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, kept string, row_key int, spans int"
 
 
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 def documents(spark, texts, sources=("a", "b", None)):
     """Documents with further columns whose names the operators use themselves."""
     rows = [(i, t, None, sources[i % len(sources)], None if t is None else len(t), "x", 1, 2) for i, t in enumerate(texts)]
