@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import (decontaminate, mixing, near_duplicates, private_data, quality, repeats,
-                        secret_scan, tokens, toxicity)
+from tarmac.llm import (clusters, decontaminate, mixing, near_duplicates, private_data, quality,
+                        repeats, secret_scan, tokens, toxicity)
 from tarmac.llm.documents import annotate, flat, read_documents
 from tarmac.session import materialize
 
@@ -71,3 +71,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages that occur more than once."""
     return repeats.remove_repeats(read_documents(spark, data_dir))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forty clusters of the embeddings after five rounds."""
+    return flat(clusters.cluster_vectors(read_documents(spark, data_dir, "embeddings"), keep=["vec_id"]))
