@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import (clusters, decontaminate, mixing, near_duplicates, private_data, quality,
-                        repeats, secret_scan, tokens, toxicity)
+from tarmac.llm import (clusters, decontaminate, filter_audit, mixing, near_duplicates,
+                        private_data, quality, repeats, secret_scan, tokens, toxicity)
 from tarmac.llm.documents import annotate, flat, read_documents
 from tarmac.session import materialize
 
@@ -76,3 +76,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forty clusters of the embeddings after five rounds."""
     return flat(clusters.cluster_vectors(read_documents(spark, data_dir, "embeddings"), keep=["vec_id"]))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove in every order, by language."""
+    return filter_audit.audit_filters(read_documents(spark, data_dir), read_documents(spark, data_dir, "labels"))
