@@ -13,4 +13,7 @@ and any further columns); ``jobs`` applies them to a data folder.
     tokens           exact byte-pair token counts
     mixing           how much of each source a training mix takes
     tool_chats       chats with tool calls as canonical JSON
+    clusters         clusters of embedding vectors, exact to the last digit
+    filter_audit     what filters remove in every order they could have
+    packing          training windows filled with tokenized documents
 """

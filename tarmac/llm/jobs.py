@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import (clusters, decontaminate, filter_audit, mixing, near_duplicates,
+from tarmac.llm import (clusters, decontaminate, filter_audit, mixing, near_duplicates, packing,
                         private_data, quality, repeats, secret_scan, tokens, toxicity)
 from tarmac.llm.documents import annotate, flat, read_documents
 from tarmac.session import materialize
@@ -81,3 +81,8 @@ def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five filters remove in every order, by language."""
     return filter_audit.audit_filters(read_documents(spark, data_dir), read_documents(spark, data_dir, "labels"))
+
+
+def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document's tokens lies in windows of 2,048."""
+    return packing.pack(read_documents(spark, data_dir))
