@@ -32,7 +32,7 @@ from tarmac.session import materialize
 #: cutting a document, in tokens.
 OPEN_WINDOWS, SMALL_GAP = 64, 16
 #: Left-over tokens that are merged in one task, about.
-MERGED_TOKENS = 1 << 22
+MERGED_TOKENS = 1 << 19
 #: Words whose tokens each worker remembers.
 REMEMBERED = 400_000
 BYTES = 4  # of an id
