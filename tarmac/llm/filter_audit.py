@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.documents import annotate
+from tarmac.session import materialize
 
 FILTERS = "ABCDE"
 ORDERS = list(permutations(range(len(FILTERS))))
@@ -90,9 +91,9 @@ def audit_filters(docs: DataFrame, labels: DataFrame, part: str = "lang") -> Dat
     def judge(texts: Iterable[bytes]) -> Iterator[tuple]:
         return ((own_failures(text), blake2b(text, digest_size=16).digest()) for text in texts)
 
-    judged = (annotate(docs, judge, "failed int, same binary", dict.fromkeys(["doc_id", part]))
-              .select("row.doc_id", F.coalesce(F.col("row")[part].cast("string"), F.lit("")).alias("part"),
-                      "failed", "same"))
+    judged = materialize(annotate(docs, judge, "failed int, same binary", dict.fromkeys(["doc_id", part]))
+                         .select("row.doc_id", F.coalesce(F.col("row")[part].cast("string"), F.lit("")).alias("part"),
+                                 "failed", "same"))
     # joined on text and id together, so a text that very many documents have is no hot key
     first = (judged.groupBy("same").agg(F.min("doc_id").alias("doc_id")).where("doc_id is not null")
              .withColumn("first", F.lit(True)))
