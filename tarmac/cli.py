@@ -14,7 +14,7 @@ import argparse
 import inspect
 import sys
 
-from tarmac.plans import batch, models, network, preparation, reports, stored
+from tarmac.plans import batch, models, network, preparation, reports, stored, upkeep
 from tarmac.session import build_session
 from tarmac.streaming import flights as streaming
 
@@ -22,7 +22,7 @@ from tarmac.streaming import flights as streaming
 def available_jobs() -> dict:
     """Every job function of the plans and streaming modules, by name."""
     jobs = {}
-    for module in (preparation, reports, stored, batch, network, models, streaming):
+    for module in (preparation, reports, stored, upkeep, batch, network, models, streaming):
         for name, fn in vars(module).items():
             if (name.startswith("_") or not inspect.isfunction(fn)
                     or fn.__module__ != module.__name__):

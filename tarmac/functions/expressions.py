@@ -83,3 +83,19 @@ def sentinel_free(cols: list[str], value: int = schemas.DELAY_MISSING) -> Column
 def percentage(part: str | Column, whole: str | Column) -> Column:
     """part / whole * 100, dividing first, as a double; NULL when whole is 0."""
     return F.try_divide(_col(part).cast("double"), _col(whole).cast("double")) * F.lit(100.0)
+
+
+def calendar_day(text: str | Column = "Date") -> Column:
+    """The date that 'yyyy-MM-dd' text stands for, NULL if the calendar has no such day."""
+    return F.try_to_date(_col(text), "yyyy-MM-dd")
+
+
+def clock_minutes(clock: str | Column) -> Column:
+    """Minutes since midnight of a time written hhmm."""
+    return F.floor(_col(clock) / 100) * 60 + _col(clock) % 100
+
+
+def timed() -> Column:
+    """True for flights whose scheduled times are times of day and whose duration is known."""
+    clocks = [F.col(c).between(0, 2400) & (F.col(c) % 100 < 60) for c in ("CRSDepTime", "CRSArrTime")]
+    return (F.col("CRSElapsedTime") != schemas.VALUE_MISSING) & clocks[0] & clocks[1]

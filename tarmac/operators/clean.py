@@ -14,7 +14,7 @@ carries no airport or carrier names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac import schemas
@@ -27,12 +27,18 @@ CLEAN_NAMES = schemas.CLEAN_NAMES
 RAW_KEPT = [c for c in RAW_NAMES if c != "TailNum"]
 
 
-def finish_clean(filled_distinct: DataFrame) -> DataFrame:
+def delivery_month() -> Column:
+    """The month that a raw flight is delivered with, such as '2008-01'."""
+    return F.coalesce(F.concat(F.col("Year").cast("string"), F.lit("-"), F.lpad(F.col("Month").cast("string"), 2, "0")),
+                      F.lit("undated"))
+
+
+def finish_clean(filled_distinct: DataFrame, *more: Column) -> DataFrame:
     """Derive Date and ArrDelayFlag and lay the columns out in clean order."""
     return filled_distinct.select(
         build_date().alias("Date"),
         *[c for c in ENRICHED_NAMES if c not in ("Year", "DayofMonth")],
-        arrival_status().alias("ArrDelayFlag"),
+        arrival_status().alias("ArrDelayFlag"), *more,
     )
 
 
@@ -47,11 +53,14 @@ def prepare_raw(flights: DataFrame) -> DataFrame:
 
 
 def clean_flights(flights: DataFrame, airports: DataFrame, carriers: DataFrame,
-                  broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """The clean flight table from the raw inputs, in one lazy plan."""
+                  broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS, *more: Column) -> DataFrame:
+    """The clean flight table from the raw inputs, in one lazy plan.
+
+    ``more`` are further columns of the enriched rows to add at the end.
+    """
     dims = Dimensions(airports, carriers, broadcast_rows, distinct=True)
     distinct_raw = prepare_raw(flights).distinct()
-    return finish_clean(dims.join(distinct_raw).select(ENRICHED_NAMES))
+    return finish_clean(dims.join(distinct_raw).select(ENRICHED_NAMES), *more)
 
 
 def dedup_summary(enriched: DataFrame, clean: DataFrame) -> DataFrame:

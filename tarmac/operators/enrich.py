@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tarmac import schemas
 from tarmac.functions import normalize_code
 from tarmac.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if, fits_broadcast
+from tarmac.session import materialize
 
 ENRICHED_NAMES = [n for n, _ in schemas.ENRICHED_COLUMNS]
 RAW_NAMES = [n for n, _ in schemas.RAW_FLIGHT_COLUMNS]
@@ -151,6 +152,33 @@ def unmatched_codes(flights: DataFrame, airports: DataFrame, carriers: DataFrame
             .groupBy("Role", "Code").agg(F.count(F.lit(1)).alias("Flights")))
 
 
+def unknown_airport_corrections(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Which airport an unknown code may stand for, by the distance from the other airport.
+
+    Candidates are the airports that known flights link to the lost flight's known one
+    over exactly its distance.  Flights are reduced to pairs of codes and distances first.
+    """
+    legs = materialize(flights.groupBy(normalize_code("Origin").alias("o"), normalize_code("Dest").alias("d"),
+                                       "Distance").agg(F.count("*").alias("n")))
+    codes = airports.select(normalize_code("iata").alias("code")).where("code is not null").distinct()
+    codes = broadcast_if(codes.withColumn("known", F.lit(True)), fits_broadcast(airports))
+    judged = (legs.join(codes.withColumnsRenamed({"code": "o", "known": "o_known"}), "o", "left")
+              .join(codes.withColumnsRenamed({"code": "d", "known": "d_known"}), "d", "left"))
+    lost = judged.where("(o_known is null) <> (d_known is null) and o is not null and d is not null").select(
+        F.when(F.col("o_known").isNull(), "origin").otherwise("dest").alias("Role"),
+        F.when(F.col("o_known").isNull(), F.col("o")).otherwise(F.col("d")).alias("UnknownCode"),
+        F.when(F.col("o_known").isNull(), F.col("d")).otherwise(F.col("o")).alias("KnownCode"), "Distance", "n")
+    links = judged.where("o_known and d_known and o <> d").select("Distance", F.inline(F.array(
+        F.struct(F.col("o").alias("KnownCode"), F.col("d").alias("candidate")),
+        F.struct(F.col("d").alias("KnownCode"), F.col("o").alias("candidate")))))
+    found = (links.groupBy("KnownCode", "Distance")
+             .agg(F.count_distinct("candidate").alias("c"), F.min("candidate").alias("first")))
+    candidates = F.coalesce("c", F.lit(0).cast("bigint"))
+    return (lost.join(found, ["KnownCode", "Distance"], "left")
+            .select("Role", "UnknownCode", "KnownCode", "Distance", F.col("n").alias("Flights"),
+                    candidates.alias("Candidates"), F.when(candidates == 1, F.col("first")).alias("LikelyCode")))
+
+
 def airport_code_collisions(airports: DataFrame) -> DataFrame:
     """Normalised airport codes held by two or more listings."""
     return (airports.groupBy(normalize_code("iata").alias("iata"))

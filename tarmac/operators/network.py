@@ -10,12 +10,17 @@ replay earlier steps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions import calendar_day
 from tarmac.operators.clean import CLEAN_FLIGHTS_CTE
+from tarmac.operators.joins import broadcast_if, fits_broadcast
 from tarmac.session import materialize
 
+#: Steps of the random traveller between two looks at how much still changes.
+STEPS_AT_ONCE = 6
+
 
 def route_links(clean: DataFrame) -> DataFrame:
     """Distinct directed (Origin, Dest) links of the clean flights."""
@@ -93,6 +98,56 @@ def route_components(clean: DataFrame) -> DataFrame:
         labels = updated.select("Airport", "Component")
 
 
+def airport_importance(clean: DataFrame, damping: float = 0.85, accuracy: float = 1e-4) -> DataFrame:
+    """Share of its steps that an endless random traveller spends at each airport.
+
+    With probability ``damping`` a traveller takes one of the flights that leave the
+    airport, else moves to any airport; without departures always the latter.  Both
+    kinds of jump spread evenly, so it is enough to add up ``1 + damping * what flows
+    in`` until it settles, and to divide by the total at the end.  What is still to
+    come is at most the last change times ``damping / (1 - damping)``, and every sum is
+    1 or more, so ``accuracy`` holds for each airport's share.
+    """
+    routes = materialize(route_counts(clean))
+    leaving = routes.groupBy("Origin").agg(F.sum("Flights").alias("all"))
+    flown = routes.join(leaving, "Origin").select(
+        "Origin", F.col("Dest").alias("Airport"), (damping * F.col("Flights") / F.col("all")).alias("share"))
+    airports = routes.select(F.explode(F.array("Origin", "Dest")).alias("Airport")).distinct()
+    # a link without weight to itself keeps airports that nothing flies to
+    flows = materialize(flown.unionByName(airports.select(F.col("Airport").alias("Origin"), "Airport",
+                                                          F.lit(0.0).alias("share"))))
+    sums = materialize(airports.withColumn("sum", F.lit(1 / (1 - damping))))
+    small, limit = fits_broadcast(sums), accuracy * (1 - damping) / damping / 4
+    while True:
+        for _ in range(STEPS_AT_ONCE):
+            before = broadcast_if(sums.withColumnsRenamed({"Airport": "Origin", "sum": "before"}), small)
+            own = F.max(F.when(F.col("Origin") == F.col("Airport"), F.col("before")))
+            after = (flows.join(before, "Origin").groupBy("Airport")
+                     .agg((1 + F.sum(F.col("share") * F.col("before"))).alias("sum"), own.alias("before")))
+            sums = after.select("Airport", "sum")
+        after = materialize(after)
+        change, total = after.agg(F.sum(F.abs(F.col("sum") - F.col("before"))), F.sum("sum")).first()
+        if (change or 0) <= limit:
+            return after.select("Airport", (F.col("sum") / F.lit(total)).alias("Importance"))
+        sums = after.select("Airport", "sum")
+
+
+def route_service_periods(clean: DataFrame, longest_break: int = 7) -> DataFrame:
+    """Periods in which an airline served a route without a break of over ``longest_break`` days.
+
+    Flights are first reduced to one row for each route and day.
+    """
+    route = ["UniqueCarrier", "Origin", "Dest"]
+    days = (clean.where(calendar_day().isNotNull()).groupBy(*route, "Date").agg(F.count("*").alias("n"))
+            .withColumn("day", calendar_day()))
+    in_order = Window.partitionBy(*route).orderBy("day")
+    begins = F.coalesce(F.datediff("day", F.lag("day").over(in_order)) > longest_break, F.lit(True))
+    return (days.withColumn("begins", begins.cast("int")).withColumn("period", F.sum("begins").over(in_order))
+            .groupBy(*route, "period")
+            .agg(F.min("Date").alias("FirstDate"), F.max("Date").alias("LastDate"),
+                 F.count("*").alias("FlightDays"), F.sum("n").alias("Flights")).drop("period"))
+
+
 ROUTE_LINKS_SQL = CLEAN_FLIGHTS_CTE + "SELECT DISTINCT Origin, Dest FROM clean"
 _RECURSIVE_CLEAN_CTE = CLEAN_FLIGHTS_CTE.replace("WITH enriched", "WITH RECURSIVE enriched", 1)
 

@@ -10,11 +10,12 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac import schemas
 from tarmac.operators import clean as clean_ops
 from tarmac.operators import enrich as enrich_ops
-from tarmac.operators import profile
+from tarmac.operators import profile, validation
 from tarmac.operators.sampling import sample_exact
 from tarmac.plans.common import (clean_table, enriched_table, materialize, output_dir, sub)
 from tarmac.sources import load_tables
@@ -137,6 +138,21 @@ def unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_ops.unmatched_codes(t.raw_flights, t.airports, t.carriers)
 
 
+def unknown_airport_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports that unknown codes may stand for, going by the flights' distance."""
+    return enrich_ops.unknown_airport_corrections(read_table(spark, data_dir, "raw_flights"),
+                                                  read_table(spark, data_dir, "airports"))
+
+
+def flight_record_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Flights whose own figures contradict each other, by check.  The flights themselves go
+    to ``out_dir/quarantine`` with their ``FailedChecks`` (Parquet, replacing earlier output)."""
+    raw = read_table(spark, data_dir, "raw_flights")
+    (raw.withColumn("FailedChecks", validation.failed_checks()).where(F.size("FailedChecks") > 0)
+     .write.mode("overwrite").parquet(sub(output_dir(spark, out_dir, "flight_record_validation"), "quarantine")))
+    return validation.check_counts(raw)
+
+
 def flight_table_load(spark: SparkSession, data_dir: str, table: str = "clean_flights",
                       location: str | None = None) -> DataFrame:
     """(Re)create the typed clean flight table in the catalog, load it, read it back."""

@@ -78,6 +78,15 @@ airport_worst_cancellation_day = _plain(disruptions.airport_worst_cancellation_d
 route_clock_difference = _plain(disruptions.route_clock_difference, "route_clock_difference")
 
 
+unusual_airport_days = _plain(disruptions.unusual_airport_days, "unusual_airport_days")
+airports_disrupted_together = _plain(disruptions.airports_disrupted_together, "airports_disrupted_together")
+
+
+def delay_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports and causes where the delays began that aircraft carried into later legs."""
+    return disruptions.delay_root_causes(read_table(spark, data_dir, "rotation_flights"))
+
+
 def conflicting_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights that the raw records hold more than once with different values."""
     return disruptions.conflicting_flight_records(read_table(spark, data_dir, "raw_flights"))

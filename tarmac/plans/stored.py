@@ -6,13 +6,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType
 
 from tarmac import schemas
 from tarmac.operators import reports
 from tarmac.plans.common import output_dir, sub
 from tarmac.plans.preparation import flight_cleaning, flight_table_load
 from tarmac.session import materialize
-from tarmac.sources.delimited import read_csv_typed, write_csv
+from tarmac.sources.delimited import read_csv_positional, read_csv_typed, write_csv
 
 FILE_REPORTS = {
     "airline_avg_delay": reports.airline_avg_delay,
@@ -81,6 +82,30 @@ def loaded_table_reports(spark: SparkSession, data_dir: str, table: str | None =
                      out, header=False)
 
 
+def inferred_clean_file(spark: SparkSession, data_dir: str, clean_file: str | None = None,
+                        out_dir: str | None = None) -> DataFrame:
+    """Column types that the values of a clean flight file suggest, and its missing values.
+
+    ``clean_file`` is headerless delimited text as ``flight_cleaning`` writes it; without
+    one that job runs first.  Columns get their names by position.
+    """
+    if clean_file is None:
+        out = output_dir(spark, out_dir, "inferred_clean_file")
+        flight_cleaning(spark, data_dir, out)
+        clean_file = sub(out, "clean")
+    flights = read_csv_positional(spark, clean_file, schemas.CLEAN_NAMES)
+    columns = [F.struct(F.lit(i).alias("Position"), F.lit(f.name).alias("ColumnName"),
+                        F.lit(type_name(f.dataType)).alias("InferredType"),
+                        F.count_if(F.coalesce(F.col(f.name).cast("string") == "", F.lit(True))).alias("MissingValues"))
+               for i, f in enumerate(flights.schema.fields, 1)]
+    return flights.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
+def type_name(kind: DataType) -> str:
+    """A whole number beyond 64 bits is read as a decimal, but is a number like others."""
+    return "double" if isinstance(kind, DecimalType) else kind.simpleString()
+
+
 def _exported(results: dict[str, DataFrame], out: str, header: bool) -> DataFrame:
     parts = []
     for name, result in results.items():

@@ -96,7 +96,11 @@ def text_schema(schema: StructType) -> StructType:
     return _as_text(schema)
 
 
-def read_csv_positional(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
-    """Read headerless delimited text, inferring types and naming columns by position."""
-    return (spark.read.options(**_READ).option("multiLine", "false")
+def read_csv_positional(spark: SparkSession, path: str, names: list[str], multi_line: bool = True) -> DataFrame:
+    """Read headerless delimited text, inferring types and naming columns by position.
+
+    The types come from all values, which takes a pass over the file.  ``multi_line``
+    works as in ``read_csv_typed``.
+    """
+    return (spark.read.options(**_READ).option("multiLine", str(multi_line).lower())
             .option("inferSchema", "true").csv(path).toDF(*names))
