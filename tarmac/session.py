@@ -55,7 +55,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting must point at storage every executor sees.  In
-    local mode, where it may be unset, a fresh folder is created and set.
+    local mode, where it may be unset, the session gets a fresh folder of its own.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
@@ -66,7 +66,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} must name a shared folder when running on a cluster")
         root = tempfile.mkdtemp(prefix="tarmac-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root

@@ -36,8 +36,6 @@ def spark():
                .config("spark.driver.memory", "8g")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tarmac-test-ckpt-"))
     yield session
     session.stop()
 
