@@ -3,8 +3,9 @@
 Documents are posted under coordinates of their MinHash signatures.  Two similar
 ones agree in many coordinates, so they must meet under one of each document's
 rarest; how many rarest are enough follows from the agreement that is asked for.
-Documents that may be connected through such meetings are compared exactly, on
-their full sets of word shingles.
+Where documents meet, the coordinates they share are counted, and only those with
+enough of them are linked.  What such links connect is then compared exactly, on the
+full sets of word shingles.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ COORDINATES = 48
 MISS = 1e-6
 #: Sets, and shingles in them, that a block of documents to compare has at most on average.
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 21
+#: Sets in a block where only coordinates are counted, and in a task with many small groups.
+MEETING_SETS, TASK_SETS = 4096, 1 << 15
 
 RANDOM = np.random.default_rng(7)
 FACTORS = RANDOM.integers(1 << 62, 1 << 63, COORDINATES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -51,7 +54,13 @@ def signature(hashed: np.ndarray) -> np.ndarray:
     lowest = np.full(COORDINATES, np.iinfo(np.uint64).max)
     for i in range(0, len(hashed), 4096):
         lowest = np.minimum(lowest, (hashed[i:i + 4096, None] * FACTORS).min(0))
-    return lowest >> np.uint64(32)
+    return lowest
+
+
+def posts(signed: np.ndarray) -> np.ndarray:
+    """A hash of each coordinate's number and value."""
+    mixed = (signed + np.arange(1, COORDINATES + 1, dtype=np.uint64) * PLACES[1]) * MIX
+    return (mixed ^ (mixed >> np.uint64(32))) * PLACES[2]
 
 
 def agreements(similarity: float) -> int:
@@ -98,6 +107,38 @@ def similar(sets: list[np.ndarray], percent: int, least: int) -> np.ndarray:
     return (agree >= least) & (100 * common >= percent * union)
 
 
+def joined(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """The first member of each one's component, from links between ``a`` and ``b``."""
+    label = np.arange(size)
+    while True:
+        lower = np.minimum(label[a], label[b])
+        before = label.copy()
+        np.minimum.at(label, a, lower)
+        np.minimum.at(label, b, lower)
+        label = label[label]
+        if (label == before).all():
+            return label
+
+
+def agreeing(group: np.ndarray, digests: np.ndarray, least: int) -> np.ndarray:
+    """The first member of each one's component, where those of one group are linked that
+    agree in ``least`` coordinates or more.  Groups must be in order.
+
+    Every row is compared with the next of its group, then with the next but one and so
+    on, for all groups at once; rows that are connected already are not compared again.
+    """
+    label, at, step = np.arange(len(group)), np.arange(len(group)), 0
+    while len(at):
+        step += 1
+        at = at[at + step < len(group)]
+        at = at[group[at] == group[at + step]]
+        apart = at[label[at] != label[at + step]]
+        a = apart[(digests[apart] == digests[apart + step]).sum(1) >= least]
+        if len(a):
+            label = joined(np.concatenate([a, np.arange(len(label))]), np.concatenate([a + step, label]), len(label))
+    return label
+
+
 def connected_sets(members: DataFrame) -> DataFrame:
     """``root`` of each set (``f1``) that shares a ``group``: one set for all that
     it can reach from group to group.
@@ -144,10 +185,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                 continue
             f1, f2 = (found * MIX).sum(dtype=np.uint64), np.bitwise_xor.reduce(found * PLACES[0])
             yield (len(found), int(f1.view(np.int64)), int(f2.view(np.int64)),
-                   [k << 32 | int(v) for k, v in enumerate(signature(found))])
+                   posts(signature(found)).view(np.int64).tolist())
 
     signed = materialize(annotate(keyed, sign, "n_shingles bigint, f1 bigint, f2 bigint, posts array<bigint>",
                                   ["doc_id", "row_key"]).select("row.*", "n_shingles", "f1", "f2", "posts"))
+    if not signed.groupBy("row_key").count().where("count > 1").isEmpty():
+        keyed = keyed.dropDuplicates(["row_key"])  # else every repeat of a row would be compared
     first_row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
     sets = materialize(signed.where("n_shingles > 0").groupBy("f1", "f2").agg(
         F.min(first_row).alias("label"), F.first("n_shingles").alias("n_shingles"), F.first("posts").alias("posts")))
@@ -164,19 +207,40 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def meetings(sets: DataFrame, least: int) -> DataFrame:
-    """Sets by the posts under which similar ones must meet.
+    """Sets that agree in ``least`` coordinates or more, as ``group`` of connected ones.
 
     Only posts that several sets have count.  In an order that all sets share,
     here by frequency, two sets with ``least`` common posts have one among all but
-    their last ``least - 1``.
+    their last ``least - 1``.  Under each such post, coordinates are counted by one byte
+    of each, which misses no agreement.  A post that very many sets have is dealt to
+    blocks, and every two of them meet in a task.
     """
-    posts = sets.select("f1", F.explode("posts").alias("group"))
-    common = posts.groupBy("group").agg(F.count("*").alias("n")).where("n > 1")
-    return (posts.join(common, "group").groupBy("f1")
-            .agg(F.array_sort(F.collect_list(F.struct("n", "group"))).alias("posts"))
-            .where(F.size("posts") >= least)
-            .select("f1", F.explode(F.slice("posts", F.lit(1), F.size("posts") - (least - 1))).alias("p"))
-            .select("f1", "p.group"))
+    exploded = sets.select("f1", F.explode("posts").alias("group"))
+    common = exploded.groupBy("group").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = (exploded.join(common, "group").groupBy("f1")
+               .agg(F.array_sort(F.collect_list(F.struct("n", "group"))).alias("shared"))
+               .where(F.size("shared") >= least))
+    digest = F.transform("posts", lambda p: F.shiftright(p, 56).cast("tinyint"))
+    met = materialize(
+        ordered.join(sets.select("f1", digest.alias("digest")), "f1")
+        .select("f1", "digest", F.explode(F.slice("shared", F.lit(1), F.size("shared") - (least - 1))).alias("p"))
+        .select("f1", "digest", "p.group", F.ceil(F.col("p.n") / MEETING_SETS).alias("blocks")))
+    small = met.where("blocks = 1").count() // TASK_SETS + 1
+    block = F.pmod(F.xxhash64("f1"), F.col("blocks"))
+    pair = F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other"))
+    dealt = (met.withColumn("own", block)
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+             .where("blocks = 1 or other != own")
+             .select("f1", "digest", "group", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), F.lit(small)))
+                     .otherwise(pair).alias("task")))
+
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("group", ignore_index=True)
+        first = agreeing(rows["group"].to_numpy(), np.stack(rows["digest"]), least)
+        several = np.bincount(first, minlength=len(first))[first] > 1
+        return pd.DataFrame({"f1": rows["f1"], "group": rows["f1"].to_numpy()[first]})[several].drop_duplicates()
+
+    return dealt.groupBy("task").applyInPandas(link, "f1 bigint, group bigint").distinct()
 
 
 def compare(keyed: DataFrame, sets: DataFrame, families: DataFrame, words: int, percent: int,
