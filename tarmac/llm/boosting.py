@@ -12,9 +12,13 @@ DEPTH, BINS = 3, 32
 
 
 class BoostedTrees:
-    """Trees of fixed depth on binned features, fitted to the logistic loss."""
+    """Trees of fixed depth on binned features, fitted to the logistic loss.
 
-    def __init__(self, x: np.ndarray, y: np.ndarray, trees: int = 40, rate: float = 0.3):
+    Their scores become probabilities by the rows in ``held_out``, which the trees do not see.
+    """
+
+    def __init__(self, x: np.ndarray, y: np.ndarray, held_out: np.ndarray, trees: int = 40, rate: float = 0.3):
+        (aside, answers), x, y = (x[held_out], y[held_out]), x[~held_out], y[~held_out]
         self.edges = [np.unique(np.quantile(c, np.linspace(0, 1, BINS)[1:-1])) for c in x.T]
         self.base = float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))
         self.trees: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
@@ -24,7 +28,7 @@ class BoostedTrees:
             tree = self.grow(binned, y - p, p * (1 - p), rate)
             self.trees.append(tree)
             score += self.leaves(tree, binned)
-        self.shift, self.scale = calibrate(score, y)
+        self.shift, self.scale = calibrate(self.score(aside), answers)
 
     def bin(self, x: np.ndarray) -> np.ndarray:
         return np.stack([np.searchsorted(e, c) for e, c in zip(self.edges, x.T)], 1)
@@ -61,11 +65,13 @@ class BoostedTrees:
             node = 2 * node + 1 + (binned[np.arange(len(node)), feature[node]] > cut[node])
         return value[node - (2 ** DEPTH - 1)]
 
+    def score(self, x: np.ndarray) -> np.ndarray:
+        binned = self.bin(x)
+        return self.base + sum(self.leaves(t, binned) for t in self.trees)
+
     def probability(self, x: np.ndarray) -> np.ndarray:
         """Calibrated probability that each row is a yes."""
-        binned = self.bin(x)
-        score = self.base + sum(self.leaves(t, binned) for t in self.trees)
-        return 1 / (1 + np.exp(-(self.shift + self.scale * score)))
+        return 1 / (1 + np.exp(-(self.shift + self.scale * self.score(x))))
 
 
 def calibrate(score: np.ndarray, y: np.ndarray, rounds: int = 30) -> tuple[float, float]:

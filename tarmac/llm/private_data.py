@@ -7,6 +7,7 @@ around it which of those to redact too.
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterable, Iterator
 from zlib import crc32
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from tarmac.llm.boosting import BoostedTrees
 from tarmac.llm.documents import annotate, bounded_sample
-from tarmac.llm.spans import Span, digest, written
+from tarmac.llm.spans import Span, Taken, digest, written
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -33,8 +34,8 @@ GENERATORS = (
     ("email", re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64} ?[(\[]at[)\]] ?[\w-]{1,63}"
                          r"(?: ?(?:\.|[(\[]dot[)\]]) ?[\w-]{1,63}){1,4}", re.I)),
     ("ip", re.compile(r"(?<![0-9.])[0-9]{1,3}(?: ?\. ?[0-9]{1,3}){3}(?![0-9.])")),
-    ("card", re.compile(r"(?<![0-9])[0-9]{4}(?:[ ./-]{0,2}[0-9]{3,6}){2,4}(?![0-9])")),
-    ("phone", re.compile(r"(?<![0-9])\+?[0-9(][0-9 ()./-]{7,20}[0-9](?![0-9])")),
+    ("card", re.compile(r"(?<![0-9A-Za-z])[0-9]{4}(?:[ ./-]{0,2}[0-9]{3,6}){2,4}(?![0-9])")),
+    ("phone", re.compile(r"(?<![0-9A-Za-z])\+?[0-9(][0-9 ()./-]{7,20}[0-9](?![0-9])")),
 )
 CONTEXT = 24
 HINTS = re.compile(r"mail|contact|call|phone|tel|fax|mobile|card|visa|host|server|\bip\b|address", re.I)
@@ -100,7 +101,9 @@ def features(text: str, span: Span) -> list[float]:
             found.count("@"), found.startswith("+"), "(" in found, found[-4:].isalpha(),
             sum(map(str.isalpha, found)) / len(found), bool(HINTS.search(before)),
             before[-1:].isspace() or not before, after[:1].isalnum(), before[-1:].isalnum(),
-            sum(map(str.isdigit, before + after))]
+            sum(map(str.isdigit, before + after)), min(map(len, groups), default=0),
+            sum(len(g) == 4 and g[:2] in ("19", "20") for g in groups), len(groups[0]) if groups else 0,
+            len(groups[-1]) if groups else 0, len({c for c in found if c in " .-/"}), groups[:1] in (["978"], ["979"])]
 
 
 def disguises(kind: str, found: str) -> list[str]:
@@ -145,37 +148,66 @@ def disguised_copies(text: str, span: Span) -> Iterator[tuple[str, Span]]:
                 yield changed, (k, s, e)
 
 
+def harmless_numbers(draw: random.Random) -> list[str]:
+    """Dates, times, spans of years and book numbers, which people also write in groups."""
+    year, month, day, hour, minute = (draw.randint(*r) for r in ((1900, 2060), (1, 12), (1, 31), (0, 23), (0, 59)))
+    later, digits = year + draw.randint(1, 30), f"{draw.randrange(10 ** 10):010}"
+    dates = [f"{year}-{month:02}-{day:02}", f"{day:02}.{month:02}.{year}", f"{day:02}/{month:02}/{year}"]
+    years = [f"{year}-{later}", f"{year}/{later}"]
+    return [*dates, *years, *(f"{d} {hour:02}" for d in dates), *(f"{d} {hour:02}.{minute:02}" for d in dates),
+            *(f"{y} {later + 1}{y[4]}{later + 9}" for y in years), f"{later} {dates[0]}", " ".join(dates[:2]),
+            f"97{8 + day % 2}-{digits[0]}-{digits[1:3]}-{digits[3:9]}-{digits[9]}", f"97{8 + day % 2}{digits}",
+            f"{digits[0]}-{digits[1:4]}-{digits[4:9]}-{digits[9]}"]
+
+
+def harmless_copies(text: str, span: Span) -> Iterator[tuple[str, Span]]:
+    """Candidates that the text would give with a harmless number in a clear case's place."""
+    kind, start, end = span
+    if kind not in ("card", "phone"):
+        return
+    before, after = text[max(0, start - 2 * CONTEXT):start], text[end:end + 2 * CONTEXT]
+    for number in harmless_numbers(random.Random(crc32(text[start:end].encode()))):
+        changed, stop = before + number + after, len(before) + len(number)
+        yield from ((changed, c) for c in candidates(changed) if c[1] < stop and len(before) < c[2])
+
+
 def train(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> BoostedTrees | None:
     """Trees fitted to the candidates of a bounded sample of documents.
 
-    A candidate counts as personal data if a clear case of its kind covers most
-    of it.  So do copies of the clear cases that are written in ways the patterns
-    miss; other candidates written like these may be either and are left out.
-    None if the sample lacks candidates of either sort.
+    A candidate counts as personal data if clear cases of its kind cover most of it.  So
+    do copies of the clear cases that are written in ways the patterns miss; other
+    candidates written like these may be either and are left out.  Dates and other
+    harmless numbers in the clear cases' places count as none.  A third of the documents
+    only serves to turn scores into probabilities.  None if the sample, or that third,
+    lacks candidates of either sort.
     """
     sample = bounded_sample(docs.select("text"), training_documents)
 
     def judge(texts: Iterable[bytes]) -> Iterator[tuple]:
         for text in texts:
-            text = text.decode()
+            aside, text = crc32(text) % 3 == 0, text.decode()
             clear = clear_cases(text)
-            rows = []
-            for kind, start, end in (found := candidates(text)):
-                covered = max((min(end, e) - max(start, s) for k, s, e in clear if k == kind), default=0)
-                rows.append(float(2 * covered > end - start))
+            taken = {kind: Taken(s for s in clear if s[0] == kind) for kind in KINDS}
+            own = [(text, s) for s in candidates(text)]
             copies = [c for span in clear for c in disguised_copies(text, span)]
-            found = [(text, span) for span in found] + copies
-            yield [features(*f) for f in found], rows + [1.0] * len(copies), [form(*f) for f in found], len(copies)
-
-    rows = annotate(sample, judge, "x array<array<double>>, y array<double>, form array<bigint>, copies int",
-                    []).drop("row").collect()
+            harmless = [c for span in clear for c in harmless_copies(text, span)]
+            found = own + copies + harmless
+            yield ([features(*f) for f in found],
+                   [float(2 * taken[s[0]].covered(s) > s[2] - s[1]) for _, s in own]
+                   + [1.0] * len(copies) + [0.0] * len(harmless),
+                   [form(*f) for f in found], [len(own), len(copies)], aside)
+
+    rows = annotate(sample, judge, "x array<array<double>>, y array<double>, form array<bigint>, parts array<int>, "
+                                   "aside boolean", []).drop("row").where("size(x) > 0").collect()
     x = np.array([v for r in rows for v in r["x"]], float)
     y = np.array([v for r in rows for v in r["y"]], float)
     forms = np.array([v for r in rows for v in r["form"]], np.int64)
-    disguised = {v for r in rows if r["copies"] for v in r["form"][-r["copies"]:]}
-    known = (y > 0) | ~np.isin(forms, list(disguised))
-    x, y = x[known], y[known]
-    return BoostedTrees(x, y) if 0 < y.sum() < len(y) else None
+    own = np.array([k < r["parts"][0] for r in rows for k in range(len(r["x"]))], bool)
+    disguised = {v for r in rows for v in r["form"][r["parts"][0]:sum(r["parts"])]}
+    known = (y > 0) | ~own | ~np.isin(forms, list(disguised))
+    x, y, aside = x[known], y[known], np.array([r["aside"] for r in rows for _ in r["x"]], bool)[known]
+    both = all(0 < side.sum() < len(side) for side in (y[aside], y[~aside]))
+    return BoostedTrees(x, y, aside) if both else None
 
 
 def find_private_data(docs: DataFrame, trees: BoostedTrees | None, threshold: float = THRESHOLD,
@@ -188,11 +220,12 @@ def find_private_data(docs: DataFrame, trees: BoostedTrees | None, threshold: fl
     has no spans; repeated rows get the same ones.
     """
     def judge(texts: Iterable[bytes]) -> Iterator[tuple]:
-        clear, maybe, rows = [], [], []
+        clear, taken, maybe, rows = [], [], [], []
         for i, text in enumerate(map(bytes.decode, texts)):
             clear.append(clear_cases(text))
+            taken.append(Taken(clear[i]))
             for span in candidates(text):
-                if not any(span[1] < end and start < span[2] for _, start, end in clear[i]):
+                if not taken[i].overlaps(span):
                     maybe.append((i, span))
                     rows.append(features(text, span))
         spans = [list(c) for c in clear]
@@ -202,7 +235,8 @@ def find_private_data(docs: DataFrame, trees: BoostedTrees | None, threshold: fl
                 if p[k] < threshold:
                     break
                 i, span = maybe[k]
-                if not any(span[1] < end and start < span[2] for _, start, end in spans[i]):
+                if not taken[i].overlaps(span):
+                    taken[i].add(span)
                     spans[i].append(span)
         for base, full in zip(clear, spans):
             kinds = [s[0] for s in base]

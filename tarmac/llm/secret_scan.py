@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from tarmac.llm.documents import annotate
-from tarmac.llm.spans import Span, digest, written
+from tarmac.llm.spans import Span, Taken, digest, written
 
 KINDS = ("assign", "access", "hex", "novel")
 
@@ -77,8 +77,8 @@ def find_secrets(docs: DataFrame, threshold: float = NOVELTY,
     def judge(texts: Iterable[bytes]) -> Iterator[tuple]:
         for text in map(bytes.decode, texts):
             base = clear_cases(text)
-            novel = [s for s in novel_tokens(text, threshold)
-                     if not any(s[1] < end and start < s[2] for _, start, end in base)]
+            taken = Taken(base)
+            novel = [s for s in novel_tokens(text, threshold) if not taken.overlaps(s)]
             kinds = [s[0] for s in base]
             yield (*map(kinds.count, KINDS[:3]), digest(written(base, KINDS)),
                    written(base + novel, KINDS))
