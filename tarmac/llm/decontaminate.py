@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.documents import FOLDED, annotate
 from tarmac.llm.fm_index import FMIndex
+from tarmac.session import materialize
 
 WINDOW = 10
 #: Benchmark text that is sent to every executor at once; more takes more passes.
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 2_000_000
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 
 GAP = 1  # between stretches of indexed words; words count from 2
@@ -115,9 +116,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
         phrases = Phrases(((r["id"], r["text"]) for r in rows), window)
         more = annotate(found, phrases.search,
                         "words bigint, new_spans array<struct<start:int,end:int>>, new_items array<string>")
-        found = more.select("row.row", "row.text", F.col("words").alias("n_words"),
-                            F.concat("row.spans", "new_spans").alias("spans"),
-                            F.array_union("row.items", "new_items").alias("items"))
+        more = more.select("row.row", "row.text", F.col("words").alias("n_words"),
+                           F.concat("row.spans", "new_spans").alias("spans"),
+                           F.array_union("row.items", "new_items").alias("items"))
+        # stored, so that no task holds the phrases of several blocks
+        found = materialize(more) if blocks > 1 else more
     return found.select("row", "n_words", F.expr(MERGED).alias("spans"), F.array_sort("items").alias("items"))
 
 

@@ -7,17 +7,23 @@ blocks of each shard to the sources, and a seeded order picks what fills them.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.operators.joins import broadcast_if, fits_broadcast
 from tarmac.session import materialize
 
 WORDS = r"[^\x20\x09-\x0D]+"
+WORD = re.compile(WORDS)
 WEIGHTS = (5, 2, 1)
 #: Words of a block, and of a shard before any repeats.
 BLOCK_WORDS, SHARD_WORDS = 16, 250_000
+#: Words that a source has in a shard at least, and blocks that the mix takes of it there,
+#: so that rounding to whole blocks matters little for rare sources too.
+LEAST_WORDS, LEAST_BLOCKS = 1024, 8
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, total: float = 1.5,
@@ -77,8 +83,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total: floa
 
     ``size`` counts the words of ``text`` (0 if null) and ``taken`` those that the
     mix takes, repeats counted, never more than ``passes`` times the size rounded
-    up.  Documents are dealt to shards by a seeded hash and laid end to end within
-    each source there; the blocks go round that line, whole rounds first.  Reruns
+    up.  Documents are dealt to shards by a seeded hash, those of rare sources to few, and
+    laid end to end within each source there; the blocks go round that line, whole rounds first.  Reruns
     agree, also about repeated rows, which are documents like any other.  An empty
     table gives an empty result.
     """
@@ -86,16 +92,24 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total: floa
         F.struct(*[docs[f"`{c}`"] for c in keep]).alias("row"),
         docs["source"], F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("bigint").alias("size"),
         F.xxhash64(F.lit(seed), F.struct(*docs.columns)).alias("draw")))
-    words = sized.agg(F.sum("size")).first()[0] or 0
-    shards = max(1, round(words / shard_words))
-    sized = sized.withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(shards)))
-    held = sized.groupBy("shard", "source").agg(F.sum("size").alias("held"))
-    targets = source_targets(held.groupBy("source").agg(F.sum("held").alias("source_size")),
-                             weights, total, passes)
-    same_source = held["source"].eqNullSafe(targets["source"])
-    shares = (held.join(F.broadcast(targets), same_source).drop(targets["source"])
-              .withColumn("share", F.when(F.col("source_size") > 0, F.col("target") * F.col("held")
-                                          / F.col("source_size")).otherwise(0.0) / block_words))
+    targets = materialize(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
+                                         weights, total, passes))
+    loads = sized.groupBy("source").agg(F.sum(F.greatest("size", F.lit(1))).alias("load"))
+    shards = max(1, round((loads.agg(F.sum("load")).first()[0] or 0) / shard_words))
+    spread = F.least(F.lit(shards), F.greatest(F.lit(1), F.floor(F.col("load") / LEAST_WORDS)))
+    used = F.least("spread", F.greatest(F.lit(1), F.floor(F.col("target") / (LEAST_BLOCKS * block_words))))
+    named = targets.withColumnRenamed("source", "_source")
+    known = materialize(loads.join(named, loads["source"].eqNullSafe(named["_source"])).withColumn("spread", spread)
+                        .select("_source", "source_size", "target", "spread", used.alias("used")))
+    small = fits_broadcast(known)
+    sized = (sized.join(broadcast_if(known, small), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+             .withColumn("place", F.pmod(F.xxhash64("draw"), F.col("spread")))
+             .withColumn("shard", F.pmod(F.xxhash64("source") + F.col("place"), F.lit(shards))))
+    held = sized.groupBy("shard", "source", "source_size", "target", "spread", "used", "place").agg(
+        F.sum("size").alias("held"))
+    share = F.col("target") * F.col("held") / F.col("source_size") * F.col("spread") / F.col("used") / block_words
+    shares = held.select("shard", "source", "held", F.when((F.col("source_size") > 0) & (F.col("place") < F.col("used")),
+                                                           share).otherwise(0.0).alias("share"))
     quotas = apportion(shares, "shard", "share").withColumnsRenamed({"shard": "_shard", "source": "_source"})
     line = Window.partitionBy("shard", "source").orderBy("draw", "size")
     end = F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0))
@@ -112,3 +126,23 @@ def rounds(wanted: Column, held: Column, end: Column, size: Column, passes: floa
     whole = F.when(held > 0, F.floor(wanted / held)).otherwise(0)
     rest = wanted - whole * held
     return (whole * size + F.greatest(F.lit(0), F.least(size, rest - (end - size)))).cast("bigint")
+
+
+def first_words(text: str, count: int) -> str:
+    """The text up to the end of its word number ``count``."""
+    end = 0
+    for _, word in zip(range(count), WORD.finditer(text)):
+        end = word.end()
+    return text[:end]
+
+
+def mixed_texts(mixed: DataFrame) -> DataFrame:
+    """The texts of a mix as they are read: documents (``row``, with ``text``) once for each
+    reading, the last one only as far as ``taken`` goes.  ``taken`` is then the reading's."""
+    cut = F.udf(first_words, "string", useArrow=True)
+    reading = F.explode(F.sequence(F.lit(1).cast("bigint"), F.ceil(F.col("taken") / F.col("size"))))
+    words = F.least("size", F.col("taken") - (F.col("reading") - 1) * F.col("size"))
+    text = F.when(F.col("words") < F.col("size"), cut("row.text", "words")).otherwise(F.col("row.text"))
+    return (mixed.where("taken > 0").withColumn("reading", reading).withColumn("words", words)
+            .withColumn("row", F.col("row").withField("text", text))
+            .select("row", "size", "source_size", "target", F.col("words").alias("taken")))

@@ -20,6 +20,7 @@ from tarmac.llm import (decontaminate, jobs, mixing, near_duplicates, private_da
                         secret_scan, tokens, tool_chats, toxicity)
 from tarmac.llm.documents import flat, read_documents
 from tarmac.llm.fm_index import FMIndex
+from tarmac.session import materialize
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, kept string, row_key int, spans int"
 
@@ -284,6 +285,26 @@ def test_mix_meets_targets_and_repeats(spark):
     assert sum(r.taken for r in got) == pytest.approx(1.5 * sum(r["size"] for r in got), rel=0.02)
 
 
+def test_rare_sources_of_short_texts_get_their_share(spark):
+    texts = [prose(i, 300) for i in range(300)] + ["one two"] * 400 + ["", None] * 50
+    rows = [(i, t, None, "big" if i < 300 else "rare", 0, "x", i, 2) for i, t in enumerate(texts)]
+    got = flat(mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), shard_words=1000)).collect()
+    for ids in (range(300), range(300, 800)):
+        own = [r for r in got if r.doc_id in ids]
+        assert sum(r.taken for r in own) == pytest.approx(own[0].target, rel=0.03)
+    assert all(r.taken <= 2 * r["size"] for r in got)
+
+
+def test_mixed_texts_are_as_long_as_the_mix_says(spark):
+    docs = documents(spark, odd_texts())
+    mixed = materialize(mixing.mix_sources(docs, keep=docs.columns))
+    words = Counter()
+    for r in mixing.mixed_texts(mixed).select("row.doc_id", "row.text", "taken").collect():
+        assert len(r.text.encode().split()) == r.taken > 0 and (odd_texts()[r.doc_id]).startswith(r.text)
+        words[r.doc_id] += r.taken
+    assert words == Counter({r.doc_id: r.taken for r in flat(mixed).collect() if r.taken})
+
+
 # --- chats ----------------------------------------------------------------------
 
 def test_tool_calls_are_linked_ordered_and_checked(spark):
@@ -320,6 +341,29 @@ def test_no_call_or_result_is_lost(spark):
     assert [json.loads(r.line)["content"] for r in rows if (r.part, r.status) == (2, "ok")] == ["2"]
 
 
+def test_calls_that_cannot_have_their_results(spark):
+    # Made up for the test: results that come too late, never or from faulty calls, and odd arguments.
+    use = lambda name: '{"x": {"$result": "%s"}}' % name
+    calls = [(1, 3, "late", "add", '{"x": 1}'), (1, 1, "early", "add", use("late")), (1, 4, "after", "add", use("early")),
+             (1, 1, "silent", "add", '{"x": null}'), (1, 2, "hopes", "add", use("silent")),
+             (1, 1, "wrong", "add", '{"x": "1"}'), (1, 2, "trusts", "add", use("wrong")), (1, 2, "lost", "add", use("nowhere")),
+             (1, 4, "fine", "add", use("late")), (1, 1, "half", "say", '{"t": "\\ud83d", "n": "\\ud83d\\ude00"}'),
+             (1, 1, "deep", "say", "[" * 100_000), (1, 1, "nan", "say", '{"t": NaN}'), (1, 1, "true", "add", '{"x": true}')]
+    tools = {"add": {"properties": {"x": {"type": ["integer", "null"]}}}, "say": {}}
+    answers = [(1, c[2], "r") for c in calls if c[2] != "silent"]
+    calls = spark.createDataFrame(calls, "conv_id int, turn int, call_id string, tool string, arguments string")
+    answers = spark.createDataFrame(answers, "conv_id int, call_id string, output string")
+    messages = spark.createDataFrame([], "conv_id int, turn int, role string, text string")
+    rows = {r.call_id: r for r in tool_chats.link_tool_calls(messages, calls, answers, tools).where("part = 1").collect()}
+    assert {k: r.status for k, r in rows.items()} == {
+        "late": "ok", "early": "premature", "after": "unfounded", "silent": "unanswered", "hopes": "unfounded",
+        "wrong": "x is no integer or null", "trusts": "unfounded", "lost": "unfounded", "fine": "ok", "half": "ok",
+        "deep": "arguments are nested too deeply", "nan": "arguments are no JSON", "true": "x is no integer or null"}
+    assert json.loads(rows["half"].line)["arguments"] == {"t": "\ufffd", "n": "\U0001f600"}
+    nothing = tool_chats.link_tool_calls(messages, calls.limit(0), answers.limit(0), tools)
+    assert nothing.isEmpty()
+
+
 # --- pipeline and empty tables ----------------------------------------------------
 
 @pytest.mark.parametrize("texts", [[], odd_texts()])
@@ -327,9 +371,13 @@ def test_stages_keep_the_columns(spark, sf0001, texts):
     docs = documents(spark, texts)
     for name, stage in corpus_pipeline.STAGES:
         kept = stage(spark, docs, sf0001)
-        assert kept.count() <= len(texts), name
         if name != corpus_pipeline.STAGES[-1][0]:
+            assert kept.count() <= len(texts), name
             assert kept.columns == docs.columns, name
+        else:   # the mix reads some documents twice and some in part
+            rows = kept.collect()
+            assert all(len(r.text.encode().split()) == r.taken and r.n_chars == len(r.text) for r in rows)
+            assert len(rows) <= 2 * len(texts) and set(docs.columns) <= set(kept.columns)
 
 
 def test_operators_take_an_empty_table(spark):
