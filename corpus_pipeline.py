@@ -51,9 +51,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the mix uses; ``taken`` says how many words it reads of each,
-    from the start and over again."""
-    return flat(mixing.mix_sources(docs, keep=docs.columns)).where("taken > 0")
+    """The texts of the mix as a training run reads them: one row for each reading of a
+    document, the last one cut where the mix stops.  ``taken`` counts the row's words."""
+    read = flat(mixing.mixed_texts(mixing.mix_sources(docs, keep=docs.columns)))
+    return read.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else read
 
 
 STAGES = [
