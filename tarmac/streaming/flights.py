@@ -167,8 +167,11 @@ def run_report_stream(spark: SparkSession, report: Callable[[DataFrame], DataFra
 # --- jobs over the raw flight file(s) of a data folder ---------------------------
 
 def _raw_files(spark: SparkSession, data_dir: str) -> str:
-    """The raw flights of a data folder, be they one file or folders of part files."""
-    return f"{data_dir.rstrip('/')}/raw_flights*.{input_format(spark)}"
+    """The raw flights of a data folder, be they one file or a folder of part files.
+
+    A stream takes a single file only from a pattern, and this one fits no other table.
+    """
+    return f"{data_dir.rstrip('/')}/raw_flight[s].{input_format(spark)}"
 
 
 def _clean_to(spark: SparkSession, data_dir: str, base: str) -> DataFrame:
