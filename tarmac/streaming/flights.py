@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tarmac import schemas
+from tarmac.functions import build_date
 from tarmac.operators import reports
-from tarmac.operators.clean import finish_clean, prepare_raw
+from tarmac.operators.clean import clean_flights, delivery_month, finish_clean, prepare_raw
 from tarmac.operators.enrich import ENRICHED_NAMES, Dimensions
+from tarmac.operators.joins import DEFAULT_BROADCAST_ROWS
 from tarmac.session import work_dir
 from tarmac.sources.delimited import text_schema, typed_from_text
 from tarmac.sources.tables import input_format, read_table
@@ -22,6 +27,9 @@ from tarmac.sources.tables import input_format, read_table
 MAX_FILE_AGE = "365000d"
 # Files of one batch at most, so that a long backlog is worked off in steps.
 MAX_FILES_PER_BATCH = 1000
+# What the cleaning stream stores beside the clean columns: the parts of the date that
+# tell rows apart, and the month that divides the table.
+STORED_WITH = StructType().add("Year", "integer").add("DayofMonth", "integer").add("delivery", "string")
 
 
 def _reader(spark: SparkSession, max_files_per_trigger: int | None):
@@ -71,6 +79,43 @@ def _trigger(writer, every: str | None):
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
+def read_clean_rows(spark: SparkSession, table_dir: str, *more: str) -> DataFrame:
+    """The clean table that ``add_clean_rows`` keeps, with ``more`` of its further columns."""
+    schema = StructType([*schemas.CLEAN, *STORED_WITH])
+    try:
+        stored = spark.read.schema(schema).parquet(table_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = spark.createDataFrame([], schema)
+    return stored.select(*schemas.CLEAN_NAMES, *more)
+
+
+def add_clean_rows(raw: DataFrame, airports: DataFrame, carriers: DataFrame, table_dir: str) -> None:
+    """Cleans newly arrived flights and appends the rows that the clean table lacks.
+
+    A repeated flight has the date of the first one, so only stored rows of the same
+    dates are read and compared.  The table is divided by month, and each file keeps
+    its rows by date, so the scan skips what lies elsewhere.  Nothing is replaced: where
+    a run stopped part-way, the next one finds the rows that it wrote and adds the rest.
+    """
+    spark = raw.sparkSession
+    days = raw.select(delivery_month().alias("delivery"), build_date().alias("Date")).distinct().collect()
+    if not days:
+        return
+    more = STORED_WITH.names
+    rows = clean_flights(raw, airports, carriers, DEFAULT_BROADCAST_ROWS, F.col("Year"), F.col("DayofMonth"),
+                         delivery_month().alias("delivery"))
+    stored = (read_clean_rows(spark, table_dir, *more)
+              .where(F.col("delivery").isin(sorted({d["delivery"] for d in days})))
+              .where(F.col("Date").isNull() | F.col("Date").isin(sorted({d["Date"] for d in days if d["Date"]}))))
+    if not stored.isEmpty():
+        same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(stored[c]) for c in rows.columns])
+        rows = rows.join(stored, same, "left_anti")
+    (rows.sortWithinPartitions("delivery", "Date")
+     .write.mode("append").partitionBy("delivery").parquet(table_dir))
+
+
 def start_clean_stream(spark: SparkSession, landing_dir: str, dims_dir: str, table_dir: str,
                        checkpoint_dir: str, pattern: str | None = None,
                        max_files_per_trigger: int | None = None,
@@ -79,15 +124,16 @@ def start_clean_stream(spark: SparkSession, landing_dir: str, dims_dir: str, tab
 
     With ``every`` (e.g. '1 minute') the query keeps running and picks up new
     files at that interval; without it, it processes the files available now
-    and stops.  The Parquet file sink commits each batch through its own log,
-    so a restart from ``checkpoint_dir`` never writes a batch twice.
+    and stops.  The stream keeps no state but its place in the landing folder: repeats
+    are found in the table itself, also when a batch is done again after a stop.  One
+    stream at a time may write to a table.
     """
     airports, carriers = _dims(spark, dims_dir)
     raw = raw_flight_stream(spark, landing_dir, pattern, max_files_per_trigger)
-    writer = (clean_stream(raw, airports, carriers).writeStream
-              .format("parquet").outputMode("append")
+    writer = (raw.writeStream
+              .foreachBatch(lambda batch, _: add_clean_rows(batch, airports, carriers, table_dir))
               .option("checkpointLocation", checkpoint_dir))
-    return _trigger(writer, every).start(table_dir)
+    return _trigger(writer, every).start()
 
 
 def run_clean_stream(spark: SparkSession, landing_dir: str, dims_dir: str, table_dir: str,
@@ -97,7 +143,7 @@ def run_clean_stream(spark: SparkSession, landing_dir: str, dims_dir: str, table
     and return the table."""
     start_clean_stream(spark, landing_dir, dims_dir, table_dir, checkpoint_dir, pattern,
                        max_files_per_trigger).awaitTermination()
-    return spark.read.schema(schemas.CLEAN).parquet(table_dir)
+    return read_clean_rows(spark, table_dir)
 
 
 def start_report_stream(spark: SparkSession, report: Callable[[DataFrame], DataFrame],
@@ -108,9 +154,9 @@ def start_report_stream(spark: SparkSession, report: Callable[[DataFrame], DataF
 
     The report operator is the batch one, applied to the streaming clean table
     as a stateful aggregation.  ``read_report`` gives its latest complete result.
-    ``every`` works as in ``start_clean_stream``.  To keep several reports current,
-    run one cleaning stream and let ``start_clean_report_stream`` read its table,
-    so that duplicates are removed once.
+    ``every`` works as in ``start_clean_stream``.  This one query also remembers every
+    flight, to leave out repeats.  For flights that keep coming for years, or several
+    reports, run a cleaning stream and let ``start_clean_report_stream`` read its table.
     """
     airports, carriers = _dims(spark, dims_dir)
     raw = raw_flight_stream(spark, landing_dir, pattern, max_files_per_trigger)
@@ -125,7 +171,8 @@ def start_clean_report_stream(spark: SparkSession, report: Callable[[DataFrame],
 
     The table has no duplicates, so the state holds the report's groups only.
     """
-    clean = _reader(spark, max_files_per_trigger).schema(schemas.CLEAN).parquet(clean_dir)
+    clean = (_reader(spark, max_files_per_trigger).schema(StructType([*schemas.CLEAN, *STORED_WITH]))
+             .parquet(clean_dir).select(schemas.CLEAN_NAMES))
     return _publish(report(clean), table_dir, checkpoint_dir, every)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tarmac import schemas
 from tarmac.operators import reports
+from tarmac.operators.clean import clean_flights
 from tarmac.plans.common import clean_table
 from tarmac.sources.tables import read_table
 from tarmac.streaming import flights as stream
@@ -157,3 +158,39 @@ def test_batch_that_fails_midway_is_redone_after_restart(spark, sf001, scratch):
                                       out + "/table", out + "/ckpt")
     assert_same_rows(rows_of_spark(result),
                      rows_of_spark(reports.state_delay_rate(clean_table(spark, sf001))))
+
+
+def test_cleaning_stream_keeps_no_flights_in_its_state(spark, sf001, scratch):
+    landing = os.path.join(scratch, "landing")
+    _arrive(_land(spark, sf001, landing, None, 2), landing)
+    query = stream.start_clean_stream(spark, landing, sf001, os.path.join(scratch, "table"),
+                                      os.path.join(scratch, "ckpt"))
+    query.awaitTermination()
+    assert query.lastProgress and not query.lastProgress.stateOperators
+
+
+def test_batch_written_in_part_is_completed_when_it_is_done_again(spark, sf001, scratch):
+    raw, table = read_table(spark, sf001, "raw_flights"), os.path.join(scratch, "table")
+    lists = read_table(spark, sf001, "airports"), read_table(spark, sf001, "carriers")
+    stream.add_clean_rows(raw.where("FlightNum % 3 = 0"), *lists, table)
+    for _ in range(2):
+        stream.add_clean_rows(raw, *lists, table)
+    assert_same_rows(rows_of_spark(stream.read_clean_rows(spark, table)),
+                     rows_of_spark(clean_table(spark, sf001)))
+
+
+def test_rows_with_odd_dates_are_told_apart_and_kept_once(spark, sf001, scratch):
+    table = os.path.join(scratch, "table")
+    lists = read_table(spark, sf001, "airports"), read_table(spark, sf001, "carriers")
+    usable = clean_table(spark, sf001).select("UniqueCarrier", "Origin", "Dest").limit(1)
+    raw = read_table(spark, sf001, "raw_flights")
+    flight = raw.join(usable, ["UniqueCarrier", "Origin", "Dest"]).select(raw.columns).limit(1)
+    # made-up dates: without a year, month or day, and two days that read alike as text
+    dates = spark.createDataFrame([(None, 1, 2), (2008, None, 2), (2008, 1, None), (2008, 1, 120), (2008, 1, 121)],
+                                  "Year int, Month int, DayofMonth int")
+    raw = flight.drop("Year", "Month", "DayofMonth").join(dates).select(flight.columns)
+    expected = clean_flights(raw, *lists)
+    assert expected.count() == 5
+    for _ in range(2):
+        stream.add_clean_rows(raw, *lists, table)
+    assert_same_rows(rows_of_spark(stream.read_clean_rows(spark, table)), rows_of_spark(expected))
