@@ -34,7 +34,7 @@ OPEN_WINDOWS, SMALL_GAP = 64, 16
 #: Left-over tokens that are merged in one task, about.
 MERGED_TOKENS = 1 << 19
 #: Words whose tokens each worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 1_200_000
 BYTES = 4  # of an id
 
 
