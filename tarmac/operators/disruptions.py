@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac import schemas
 from tarmac.functions import calendar_day, clock_minutes, is_delayed, normalize_code, percentage, timed
+from tarmac.operators.repeats import possible_repeats
 from tarmac.operators.reports import cancellation_reason
 from tarmac.session import materialize
 
@@ -80,8 +81,8 @@ def conflicting_flight_records(raw: DataFrame) -> DataFrame:
     flight; repeats of a whole row are one record.  ``DifferingColumns`` names the
     columns in which the records differ.
     """
-    records = (raw.withColumns({c: normalize_code(c) for c in ("Origin", "Dest")})
-               .dropna(subset=FLIGHT_KEY).distinct())
+    flights = raw.withColumns({c: normalize_code(c) for c in ("Origin", "Dest")}).dropna(subset=FLIGHT_KEY)
+    records = possible_repeats(flights, FLIGHT_KEY).distinct()
     rest = [c for c, _ in schemas.RAW_FLIGHT_COLUMNS if c not in FLIGHT_KEY]
     differs = [F.when((F.min(c) != F.max(c)) | F.count(c).between(1, F.count("*") - 1), F.lit(c)) for c in rest]
     return (records.groupBy(*FLIGHT_KEY)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from tarmac.operators import repeats
+from tarmac.operators import disruptions, repeats
 from tarmac.plans.common import clean_table
+from tarmac.sources.tables import read_table
 
 from conftest import assert_same_rows, rows_of_spark
 
@@ -35,3 +37,14 @@ def test_cleaning_a_large_table_gives_the_same_rows(spark, sf0001, monkeypatch):
     # unique rows pass by the comparison of whole rows
     assert "LeftAnti" in cleaned._jdf.queryExecution().optimizedPlan().toString()
     assert_same_rows(rows_of_spark(cleaned), expected)
+
+
+def test_conflicts_in_a_large_table_are_the_same(spark, sf0001, monkeypatch):
+    raw = read_table(spark, sf0001, "raw_flights")
+    raw = raw.unionByName(raw.limit(9).withColumn("TaxiOut", F.lit(77)))
+    expected = rows_of_spark(disruptions.conflicting_flight_records(raw))
+    monkeypatch.setattr(repeats, "SMALL_TABLE_ROWS", 0)
+    found = disruptions.conflicting_flight_records(raw)
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert expected
+    assert_same_rows(rows_of_spark(found), expected)
