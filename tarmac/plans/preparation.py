@@ -20,7 +20,7 @@ from tarmac.operators.sampling import sample_exact
 from tarmac.plans.common import (clean_table, enriched_table, materialize, output_dir, sub)
 from tarmac.sources import load_tables
 from tarmac.sources.catalog import load_clean_table
-from tarmac.sources.delimited import read_csv_typed, write_csv
+from tarmac.sources.delimited import read_csv_typed, write_csv, write_large_csv
 from tarmac.sources.tables import read_table, stored_schema
 
 
@@ -168,8 +168,8 @@ def clean_file_round_trip(spark: SparkSession, data_dir: str,
     fingerprint, one pass over each copy)."""
     out = output_dir(spark, out_dir, "clean_round_trip")
     clean = _stored(clean_table(spark, data_dir), sub(out, "table"))
-    write_csv(clean, sub(out, "plain"), header=False, mode="overwrite")
-    write_csv(clean, sub(out, "with_header"), header=True, mode="overwrite")
+    write_large_csv(clean, sub(out, "plain"), header=False)
+    write_large_csv(clean, sub(out, "with_header"), header=True)
     plain = read_csv_typed(spark, sub(out, "plain"), schemas.CLEAN)
     with_header = read_csv_typed(spark, sub(out, "with_header"), schemas.CLEAN, header=True)
     if profile.table_fingerprint(plain).first() != profile.table_fingerprint(with_header).first():
