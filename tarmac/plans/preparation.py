@@ -78,10 +78,10 @@ def flight_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def flight_cleaning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the clean flight table and publish it as headerless delimited text."""
+    """Build the clean flight table and publish it as headerless delimited text (gzip)."""
     out = output_dir(spark, out_dir, "flight_cleaning")
     clean = _stored(clean_table(spark, data_dir), sub(out, "table"))
-    write_csv(clean, sub(out, "clean"), header=False, mode="overwrite")
+    write_large_csv(clean, sub(out, "clean"), header=False)
     return clean
 
 
