@@ -69,11 +69,12 @@ def flight_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Writes headerless delimited text to ``out_dir/enriched`` and a copy with a
     header row to ``out_dir/enriched_with_header``, replacing earlier output.
+    Both are compressed with gzip.
     """
     out = output_dir(spark, out_dir, "flight_enrichment")
     enriched = _stored(enriched_table(spark, data_dir), sub(out, "table"))
-    write_csv(enriched, sub(out, "enriched"), header=False, mode="overwrite")
-    write_csv(enriched, sub(out, "enriched_with_header"), header=True, mode="overwrite")
+    write_large_csv(enriched, sub(out, "enriched"), header=False)
+    write_large_csv(enriched, sub(out, "enriched_with_header"), header=True)
     return enriched
 
 
