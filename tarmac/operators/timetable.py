@@ -5,6 +5,11 @@ Times are local at each airport and count in minutes, so that days need no speci
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +21,10 @@ from tarmac.session import materialize
 DAY = 1440
 #: Minutes between arrival and next departure that make a planned connection.
 SHORTEST, LONGEST = 45, 240
+#: Flights of one place can make connections with each other.
+PLACE = ["UniqueCarrier", "Airport", "day"]
+#: Arrivals and departures that a task counts at a time, if no single place has more.
+EVENTS_AT_ONCE = 200_000
 
 
 def scheduled(clean: DataFrame) -> DataFrame:
@@ -35,30 +44,114 @@ def scheduled(clean: DataFrame) -> DataFrame:
 def missed_connections(clean: DataFrame) -> DataFrame:
     """Planned connections within one airline, and how many of them delays made impossible.
 
-    Arrivals meet departures in slots of time, so that a hub's flights are dealt to many
-    tasks and each is compared only with those it may connect to.
+    An airline's arrivals and departures at an airport meet day by day and are counted in
+    order of time, not paired, so that the work grows with the flights and not with the
+    connections, of which a busy hub has many times more.
     """
-    flights = scheduled(clean)
     marker = F.lit(schemas.DELAY_MISSING)
-    slot = lambda minute: F.floor(minute / LONGEST)
-    arrivals = flights.select(
-        "UniqueCarrier", F.col("Dest").alias("Airport"), F.col("Origin").alias("cameFrom"), "due",
-        F.when(F.col("ArrDelay") != marker, F.col("due") + F.col("ArrDelay")).alias("arrived"),
-        F.explode(F.sequence(slot(F.col("due") + SHORTEST), slot(F.col("due") + LONGEST))).alias("slot"))
-    departures = flights.select(
-        "UniqueCarrier", F.col("Origin").alias("Airport"), F.col("Dest").alias("goesTo"), "leaves",
-        F.when(F.col("DepDelay") != marker, F.col("leaves") + F.col("DepDelay")).alias("left"),
-        slot(F.col("leaves")).alias("slot"))
-    connections = arrivals.join(departures, ["UniqueCarrier", "Airport", "slot"]).where(
-        (F.col("leaves") - F.col("due")).between(SHORTEST, LONGEST) & (F.col("goesTo") != F.col("cameFrom")))
-    broken = F.col("arrived").isNull() | F.col("left").isNull()
-    return (connections.groupBy("Airport", "UniqueCarrier")
-            .agg(F.count("*").alias("Connections"), F.count_if(broken).alias("BrokenConnections"),
-                 F.count_if(F.col("arrived") > F.col("left")).alias("MissedConnections"))
+    day = lambda minute: F.floor(minute / DAY)
+
+    def event(day: Column, arrives: bool, airport: str, other: str, planned: str, delay: str) -> Column:
+        actual = F.when(F.col(delay) != marker, F.col(planned) + F.col(delay))
+        return F.struct(F.col(airport).alias("Airport"), day.alias("day"), F.lit(arrives).alias("arrives"),
+                        F.col(other).alias("other"), (F.col(planned) - day * DAY).cast("int").alias("planned"),
+                        (actual - day * DAY).alias("actual"))
+
+    days = F.sequence(day(F.col("due") + SHORTEST), day(F.col("due") + LONGEST))
+    events = F.concat(F.array(event(day(F.col("leaves")), False, "Origin", "Dest", "leaves", "DepDelay")),
+                      F.transform(days, lambda d: event(d, True, "Dest", "Origin", "due", "ArrDelay")))
+    return (scheduled(clean).dropna(subset=["UniqueCarrier", "Origin", "Dest"])
+            .select("UniqueCarrier", F.inline(events))
+            .repartition(*PLACE).sortWithinPartitions(*PLACE)
+            .mapInArrow(_count_connections, "Airport string, UniqueCarrier string, Connections bigint, "
+                                            "KnownConnections bigint, MissedConnections bigint")
+            .groupBy("Airport", "UniqueCarrier")
+            .agg(F.sum("Connections").alias("Connections"),
+                 F.sum(F.col("Connections") - F.col("KnownConnections")).alias("BrokenConnections"),
+                 F.sum("MissedConnections").alias("MissedConnections"))
             .withColumn("MissedRate", percentage("MissedConnections",
                                                  F.col("Connections") - F.col("BrokenConnections"))))
 
 
+def _place_starts(events: pa.Table) -> np.ndarray:
+    """Where each place (airline, airport and day) begins in sorted events."""
+    new = np.arange(len(events)) == 0
+    for name in PLACE:
+        column = events[name]
+        new[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy()
+    return np.flatnonzero(new)
+
+
+def _whole_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted events in tables of some size, each place whole in one of them."""
+    waiting, rows, enough = [], 0, EVENTS_AT_ONCE
+    for batch in batches:
+        waiting.append(batch)
+        rows += batch.num_rows
+        if rows >= enough:
+            events = pa.Table.from_batches(waiting)
+            last = int(_place_starts(events)[-1])
+            if last:
+                yield events[:last]
+            waiting, rows = events[last:].to_batches(), rows - last
+            enough = EVENTS_AT_ONCE + 2 * rows
+    if rows:
+        yield pa.Table.from_batches(waiting)
+
+
+def _count_connections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for events in _whole_places(batches):
+        starts = _place_starts(events)
+        place = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(events)))
+        other = events["other"].combine_chunks().dictionary_encode()
+        arrives, planned = (events[name].to_numpy() for name in ("arrives", "planned"))
+        known = events["actual"].is_valid().to_numpy()
+        actual = events["actual"].fill_null(0).to_numpy()
+        route = place * len(other.dictionary) + other.indices.to_numpy()
+        counts = np.zeros((3, len(starts)), np.int64)
+        # going back to where the first flight came from is no connection
+        for sign, group in ((1, place), (-1, route)):
+            for count, some in zip(counts, (np.ones(len(events), bool), known)):
+                a, d = np.flatnonzero(arrives & some), np.flatnonzero(~arrives & some)
+                when = group[d] * DAY + planned[d]
+                order = np.argsort(when, kind="stable")
+                when, d = when[order], d[order]
+                first = np.searchsorted(when, group[a] * DAY + np.maximum(planned[a] + SHORTEST, 0))
+                end = np.searchsorted(when, group[a] * DAY + np.minimum(planned[a] + LONGEST, DAY - 1), "right")
+                np.add.at(count, place[a], sign * (end - first))
+            np.add.at(counts[2], place[a], sign * count_below(actual[d], first, end, actual[a]))
+        found = np.flatnonzero(counts[0])
+        yield pa.RecordBatch.from_arrays(
+            [*(events[name].take(starts[found]).combine_chunks() for name in ("Airport", "UniqueCarrier")),
+             *(pa.array(n[found]) for n in counts)],
+            ["Airport", "UniqueCarrier", "Connections", "KnownConnections", "MissedConnections"])
+
+
+def count_below(values: np.ndarray, first: np.ndarray, end: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """For each i, how many of ``values[first[i]:end[i]]`` are less than ``limits[i]``.
+
+    Every range consists of a few aligned blocks of 1, 2, 4 ... values, and in a sorted
+    block a search tells the number.
+    """
+    found = np.zeros(len(first), np.int64)
+    if not len(values):
+        return found
+    span = int(values.max() - values.min()) + 2
+    limits = np.clip(limits - values.min(), 0, span - 1)
+    values, position, level = values - values.min(), np.arange(len(values)), 0
+    left = np.flatnonzero((first < end) & (limits > 0))
+    first, end = first[left], end[left]
+    while len(left):
+        blocks = np.sort((position >> level) * span + values)
+        for odd, block in ((first & 1 == 1, first), (end & 1 == 1, end - 1)):
+            block, i = block[odd], left[odd]
+            found[i] += np.searchsorted(blocks, block * span + limits[i]) - (block << level)
+        first, end, level = (first + 1) >> 1, end >> 1, level + 1
+        more = first < end
+        left, first, end = left[more], first[more], end[more]
+    return found
+
+
 def minute_text(minute: Column) -> Column:
     two = lambda n: F.lpad(n.cast("string"), 2, "0")
     day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(minute / DAY).cast("int")).cast("string")

@@ -8,6 +8,7 @@ from itertools import combinations
 from statistics import correlation, median
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tarmac import schemas
@@ -72,6 +73,28 @@ def test_missed_connections(clean, dated):
     assert_same_rows(rows_of_spark(timetable.missed_connections(clean)), rows)
 
 
+def test_missed_connections_are_counted_without_pairing_flights(clean):
+    plan = timetable.missed_connections(clean)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("LogicalRDD") == 1
+
+
+def test_places_stay_whole_across_batches(monkeypatch):
+    monkeypatch.setattr(timetable, "EVENTS_AT_ONCE", 3)
+    rows = [dict(UniqueCarrier="AA", Airport=a, day=d) for a, d, n in [("X", 1, 2), ("X", 2, 9), ("Y", 2, 1)]
+            for _ in range(n)]
+    batches = [pa.RecordBatch.from_pylist(rows[i:i + 2]) for i in range(0, len(rows), 2)]
+    assert [t.to_pylist() for t in timetable._whole_places(iter(batches))] == [rows[:2], rows[2:]]
+
+
+def test_count_below():
+    random = np.random.default_rng(5)
+    values = random.integers(-9, 9, 300)
+    first, end = np.sort(random.integers(0, 301, (2, 500)), axis=0)
+    limits = random.integers(-12, 12, 500)
+    expected = [(values[a:b] < x).sum() for a, b, x in zip(first, end, limits)]
+    assert timetable.count_below(values, first, end, limits).tolist() == expected
+
+
 @pytest.mark.parametrize("change", [45, 600])
 def test_earliest_arrivals(clean, dated, change):
     planned = list(scheduled(dated))
