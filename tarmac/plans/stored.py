@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType
+from pyspark.sql.types import DataType, DecimalType, StringType
 
 from tarmac import schemas
 from tarmac.operators import reports
@@ -94,11 +94,15 @@ def inferred_clean_file(spark: SparkSession, data_dir: str, clean_file: str | No
         flight_cleaning(spark, data_dir, out)
         clean_file = sub(out, "clean")
     flights = read_csv_positional(spark, clean_file, schemas.CLEAN_NAMES)
+    # only text can be there and empty
+    filled = [F.when(F.col(f.name) != "", 1) if isinstance(f.dataType, StringType) else F.col(f.name)
+              for f in flights.schema.fields]
+    counts = flights.agg(F.count("*").alias("rows"), *[F.count(c).alias(f"n{i}") for i, c in enumerate(filled, 1)])
     columns = [F.struct(F.lit(i).alias("Position"), F.lit(f.name).alias("ColumnName"),
                         F.lit(type_name(f.dataType)).alias("InferredType"),
-                        F.count_if(F.coalesce(F.col(f.name).cast("string") == "", F.lit(True))).alias("MissingValues"))
+                        (F.col("rows") - F.col(f"n{i}")).alias("MissingValues"))
                for i, f in enumerate(flights.schema.fields, 1)]
-    return flights.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return counts.select(F.inline(F.array(*columns)))
 
 
 def type_name(kind: DataType) -> str:
